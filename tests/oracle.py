@@ -24,7 +24,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return ("nan",)
-        return round(value, 6) + 0.0
+        return value + 0.0
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
     if isinstance(value, (list, tuple)):
@@ -34,8 +34,16 @@ def _norm(value):
     return value
 
 
+def _sort_value(v):
+    if isinstance(v, float):
+        return repr(round(v, 4) + 0.0)
+    if isinstance(v, tuple):
+        return tuple(_sort_value(x) for x in v)
+    return repr(v)
+
+
 def _key(row):
-    return tuple((v is None, repr(v)) for v in row)
+    return tuple((v is None, _sort_value(v)) for v in row)
 
 
 def normalized(rows) -> list[tuple]:
