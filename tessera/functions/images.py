@@ -108,17 +108,6 @@ def unit_planes(data: Column, height: Column, width: Column, channels: Column) -
     return _unit_planes(data, height, width, channels)
 
 
-def bytes_to_unit(pixels: Column) -> Column:
-    """Pixel bytes as floats byte / 255 in stored order, JVM-side: the bytes
-    are read through their hex form, two digits per byte."""
-    hx = F.hex(pixels)
-    n = F.octet_length(pixels)
-    idx = F.sequence(F.lit(0), n - 1)
-    values = F.transform(idx, lambda i: F.conv(F.substring(hx, i * 2 + 1, 2), 16, 10).cast("float")
-                         / F.lit(255.0).cast("float"))
-    return F.when(n > 0, values).otherwise(F.array().cast("array<float>"))
-
-
 @F.pandas_udf(T.ArrayType(T.FloatType()))
 def _unit_floats(pixels: pd.Series) -> pd.Series:
     return pd.Series([np.frombuffer(p, dtype=np.uint8).astype(np.float32) / np.float32(255) for p in pixels])
@@ -129,6 +118,16 @@ def unit_floats(pixels: Column) -> Column:
     return _unit_floats(pixels)
 
 
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def _unit_doubles(pixels: pd.Series) -> pd.Series:
+    return pd.Series([np.frombuffer(p, dtype=np.uint8).astype(np.float64) / 255.0 for p in pixels])
+
+
+def unit_doubles(pixels: Column) -> Column:
+    """Pixel bytes as doubles byte / 255, in stored order."""
+    return _unit_doubles(pixels)
+
+
 @F.pandas_udf(T.BinaryType())
 def _quantize(values: pd.Series) -> pd.Series:
     out = []

@@ -16,19 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.models import nn
+from tessera.models.distributed import decode_inputs
 from tessera.session import ship_package
 
 
-def _stack(col: pd.Series, shape: Sequence[int], dtype) -> np.ndarray:
-    if len(col) == 0:
-        return np.zeros((0, *shape), dtype=dtype)
-    return np.stack([np.asarray(v, dtype=dtype) for v in col]).reshape(len(col), *shape)
-
-
 def network_column(df: DataFrame, inputs: Column, spec: list[dict], params: dict[str, np.ndarray],
-                   input_shape: Sequence[int], dtype=np.float64) -> Column:
+                   input_shape: Sequence[int], input_kind: str = "array") -> Column:
     """A column holding the network's flattened output for each row's input
-    array (``input_shape`` without the batch axis)."""
+    (``input_shape`` without the batch axis).  ``input_kind`` is ``array``
+    for numeric arrays or ``bytes`` for pixel bytes scaled to byte / 255."""
     spark = df.sparkSession
     ship_package(spark)
     model = spark.sparkContext.broadcast({"spec": spec, "params": params})
@@ -37,7 +33,7 @@ def network_column(df: DataFrame, inputs: Column, spec: list[dict], params: dict
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def run(col: pd.Series) -> pd.Series:
         m = model.value
-        x = _stack(col, shape, dtype)
+        x = decode_inputs(col, input_kind, shape)
         out, _, _ = nn.forward(m["spec"], m["params"], x)
         return pd.Series(list(out.reshape(len(out), -1).astype(np.float64)))
 

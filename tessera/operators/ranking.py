@@ -35,21 +35,21 @@ def global_rank(df: DataFrame, order_by, rank_col: str = "position",
     n_ranges = ranges or _default_ranges(df)
     ranged = (df.repartitionByRange(n_ranges, *order)
               .sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_range", F.shiftright("_mid", _LOCAL_BITS))
-              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+              .withColumn("__gr_mid", F.monotonically_increasing_id())
+              .withColumn("__gr_range", F.shiftright("__gr_mid", _LOCAL_BITS))
+              .withColumn("__gr_local", F.col("__gr_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+    counts = ranged.groupBy("__gr_range").agg(F.count(F.lit(1)).alias("__gr_n"))
+    before = Window.orderBy("__gr_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_range",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy()).alias("_total"),
+        "__gr_range",
+        F.coalesce(F.sum("__gr_n").over(before), F.lit(0)).alias("__gr_offset"),
+        F.sum("__gr_n").over(Window.partitionBy()).alias("__gr_total"),
     )
-    out = ranged.join(F.broadcast(offsets), "_range").withColumn(
-        rank_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
+    out = ranged.join(F.broadcast(offsets), "__gr_range").withColumn(
+        rank_col, (F.col("__gr_offset") + F.col("__gr_local")).cast("bigint"))
     if total_col:
-        out = out.withColumn(total_col, F.col("_total").cast("bigint"))
-    return out.drop("_mid", "_range", "_local", "_offset", "_total", "_n")
+        out = out.withColumn(total_col, F.col("__gr_total").cast("bigint"))
+    return out.drop("__gr_mid", "__gr_range", "__gr_local", "__gr_offset", "__gr_total", "__gr_n")
 
 
 def cap_per_class(df: DataFrame, class_cols, order_by, n: int, rank_col: str = "rank",

@@ -26,7 +26,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("header", True).option("nullValue", "").csv(path)
 
 
-def read_csv(spark, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
+def read_csv(spark, path: str, schema: T.StructType | str, header: bool = True) -> DataFrame:
     """Headed or headerless CSV with a declared schema; blank lines are skipped."""
     return (spark.read.schema(schema).option("header", header).option("mode", "FAILFAST")
             .option("nullValue", "").csv(path))
