@@ -3,9 +3,10 @@
 Rows never leave the executors.  Each task streams its partition through the
 network in Arrow batches and emits parameter-sized partial results (gradient
 sums, or locally trained weights), cut into chunks of at most ``CHUNK``
-values.  The partials are summed on executors, grouped by (parameter,
-chunk), so the driver receives exactly one model's worth of numbers however
-many partitions there are.
+values.  With many partitions the partials are summed on executors, grouped
+by (parameter, chunk), so the driver receives exactly one model's worth of
+numbers however many partitions there are; with a handful of partitions the
+few copies are summed on the driver, saving a stage per round.
 """
 
 from __future__ import annotations
@@ -51,13 +52,27 @@ def _sum_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"name": [pdf["name"].iloc[0]], "chunk": [int(pdf["chunk"].iloc[0])], "values": [total]})
 
 
+# Up to this many partitions, the partial arrays (at most this many copies of
+# one model) are summed on the driver; beyond it they are summed on executors.
+DRIVER_REDUCE_LIMIT = 8
+
+
 def reduce_partials(partials: DataFrame) -> dict[str, np.ndarray]:
-    """Sum partial arrays by (name, chunk) on executors and return the
-    totals, reassembled per name, on the driver."""
-    summed = partials.groupBy("name", "chunk").applyInPandas(_sum_group, PARTIAL_SCHEMA)
+    """Sum partial arrays by (name, chunk) and return the totals,
+    reassembled per name, on the driver."""
+    if partials.rdd.getNumPartitions() <= DRIVER_REDUCE_LIMIT:
+        sums: dict[tuple[str, int], np.ndarray] = {}
+        for row in partials.collect():
+            key = (row["name"], row["chunk"])
+            values = np.asarray(row["values"], dtype=np.float64)
+            sums[key] = values if key not in sums else sums[key] + values
+        rows = [(name, chunk, values) for (name, chunk), values in sums.items()]
+    else:
+        summed = partials.groupBy("name", "chunk").applyInPandas(_sum_group, PARTIAL_SCHEMA)
+        rows = [(r["name"], r["chunk"], np.asarray(r["values"], dtype=np.float64)) for r in summed.collect()]
     parts: dict[str, list[tuple[int, np.ndarray]]] = {}
-    for row in summed.collect():
-        parts.setdefault(row["name"], []).append((row["chunk"], np.asarray(row["values"], dtype=np.float64)))
+    for name, chunk, values in rows:
+        parts.setdefault(name, []).append((chunk, values))
     return {name: np.concatenate([v for _, v in sorted(items, key=lambda t: t[0])])
             for name, items in parts.items()}
 

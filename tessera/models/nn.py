@@ -10,6 +10,7 @@ Layer specs:
   conv(in, out, k=3, pad=1)       stride-1 2-D convolution on (N, C, H, W)
   maxpool(k=2)                    non-overlapping max pooling (floor)
   upsample(size=(h, w))           nearest-neighbour resize
+  standardize(mean, sd)           fixed (x - mean) / sd, the scaler stored with a model
   flatten / reshape(shape)
   relu / leaky_relu(slope) / sigmoid / tanh
   dropout(p)                      inverted dropout, active only in training
@@ -152,6 +153,10 @@ def forward(spec: list[dict], params: dict[str, np.ndarray], x: np.ndarray, trai
             ri, ci = _upsample_index(x.shape[2], th), _upsample_index(x.shape[3], tw)
             cache = (ri, ci, x.shape)
             x = x[:, :, ri][:, :, :, ci]
+        elif kind == "standardize":
+            sd = np.asarray(layer["sd"], dtype=x.dtype)
+            cache = sd
+            x = (x - np.asarray(layer["mean"], dtype=x.dtype)) / sd
         elif kind == "flatten":
             cache = x.shape
             x = x.reshape(x.shape[0], -1)
@@ -264,6 +269,8 @@ def backward(spec: list[dict], params: dict[str, np.ndarray], caches: list, grad
             full = np.zeros(in_shape, dtype=grad.dtype)
             np.add.at(full, (slice(None), slice(None), ri), tmp)
             grad = full
+        elif kind == "standardize":
+            grad = grad / cache
         elif kind in ("flatten", "reshape"):
             grad = grad.reshape(cache)
         elif kind in ("relu", "leaky_relu"):
