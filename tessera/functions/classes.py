@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 # One character (any character, line breaks included) inside parentheses.
 FLAG_REGEX = r"(?s)\(.\)"
 
-# A file name that names an asset: ASCII digits followed by exactly ".jpg".
-ASSET_NAME_REGEX = r"^[0-9]+\.jpg$"
-
 
 def is_flagged(cls: Column) -> Column:
     """True when the class carries a one-character flag; null for a null class."""
@@ -63,11 +60,11 @@ def file_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
-def asset_id_from_name(name: Column) -> Column:
-    """The integer id named by ``<digits>.jpg``, or null for any other name
+def asset_id_from_name(name: Column, ext: str = "jpg") -> Column:
+    """The integer id named by ``<digits>.<ext>``, or null for any other name
     (including ids too large for 64 bits)."""
-    digits = F.regexp_extract(name, r"^([0-9]+)\.jpg$", 1)
-    return F.when(name.rlike(ASSET_NAME_REGEX), digits.try_cast("bigint"))
+    digits = F.regexp_extract(name, rf"^([0-9]+)\.{ext}$", 1)
+    return F.when(name.rlike(rf"^[0-9]+\.{ext}$"), digits.try_cast("bigint"))
 
 
 def asset_path(root: str, folder: Column, asset_id: Column, ext: str = "png") -> Column:

@@ -22,7 +22,8 @@ from tessera.models import nn
 from tessera.session import ship_package
 
 CHUNK = 1 << 20
-PARTIAL_SCHEMA = "name string, chunk int, values array<double>"
+# Partial results travel as raw float64 bytes: no per-element Python objects.
+PARTIAL_SCHEMA = "name string, chunk int, values binary"
 
 
 def decode_inputs(col: pd.Series, kind: str, shape) -> np.ndarray:
@@ -44,12 +45,17 @@ def chunks(name: str, values: np.ndarray) -> Iterator[tuple[str, int, np.ndarray
 
 def partials_frame(items: list[tuple[str, int, np.ndarray]]) -> pd.DataFrame:
     return pd.DataFrame({"name": [n for n, _, _ in items], "chunk": [c for _, c, _ in items],
-                         "values": [v for _, _, v in items]})
+                         "values": [np.asarray(v, dtype=np.float64).tobytes() for _, _, v in items]})
+
+
+def _values(raw) -> np.ndarray:
+    return np.frombuffer(bytes(raw), dtype=np.float64)
 
 
 def _sum_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    total = np.sum(np.stack(pdf["values"].to_numpy()), axis=0)
-    return pd.DataFrame({"name": [pdf["name"].iloc[0]], "chunk": [int(pdf["chunk"].iloc[0])], "values": [total]})
+    total = np.sum(np.stack([_values(v) for v in pdf["values"]]), axis=0)
+    return pd.DataFrame({"name": [pdf["name"].iloc[0]], "chunk": [int(pdf["chunk"].iloc[0])],
+                         "values": [total.tobytes()]})
 
 
 # Up to this many partitions, the partial arrays (at most this many copies of
@@ -64,12 +70,12 @@ def reduce_partials(partials: DataFrame) -> dict[str, np.ndarray]:
         sums: dict[tuple[str, int], np.ndarray] = {}
         for row in partials.collect():
             key = (row["name"], row["chunk"])
-            values = np.asarray(row["values"], dtype=np.float64)
-            sums[key] = values if key not in sums else sums[key] + values
+            values = _values(row["values"])
+            sums[key] = values.copy() if key not in sums else sums[key] + values
         rows = [(name, chunk, values) for (name, chunk), values in sums.items()]
     else:
         summed = partials.groupBy("name", "chunk").applyInPandas(_sum_group, PARTIAL_SCHEMA)
-        rows = [(r["name"], r["chunk"], np.asarray(r["values"], dtype=np.float64)) for r in summed.collect()]
+        rows = [(r["name"], r["chunk"], _values(r["values"])) for r in summed.collect()]
     parts: dict[str, list[tuple[int, np.ndarray]]] = {}
     for name, chunk, values in rows:
         parts.setdefault(name, []).append((chunk, values))
