@@ -60,3 +60,18 @@ def test_saved_model_scores_identically(spark, tmp_path):
     a = df.select(network_column(df, F.col("x"), spec, params, (3,)).alias("o")).collect()
     b = df.select(network_column(df, F.col("x"), spec2, params2, (3,)).alias("o")).collect()
     assert a == b and meta == {"classes": ["a", "b"]}
+
+
+def test_one_shard_fit_equals_round_by_round_fit(spark):
+    from tessera.models import training
+    df, _, _ = _rows(spark, 60)
+    data = df.withColumn("split", F.when(F.col("key") % 4 == 0, "valid").otherwise("train"))
+    one = prepare(data, "key", ["x", "y", "split"], shards=1)
+    opts = FitOptions(epochs=4, batch_size=8, lr=0.05, keep="best_loss")
+    runs = [Run(1, SPEC, nn.init_params(SPEC, 0, np.float64), opts, 0)]
+    args = (["x", "y", "split"], "x", "y", "split", False, (3,), "array", np.float64)
+    whole = training._fit_in_one_task(one, runs, *args)[0]
+    rounds = training._fit_by_rounds(one, runs, *args)[0]
+    assert [h["valid_loss"] for h in whole.history] == pytest.approx([h["valid_loss"] for h in rounds.history])
+    assert whole.best_epoch == rounds.best_epoch
+    one.unpersist()
