@@ -31,7 +31,7 @@ def barred_candidates(catalog: DataFrame, mapping: DataFrame, images: DataFrame,
                       readable_only: bool) -> DataFrame:
     """Catalog objects with an image file, relabelled SB1..SB4 by arm count.
     One row per (label, objid, asset_id) with the raw class."""
-    joined = cat.join_catalog_assets(catalog, mapping, ["gz2_class"])
+    joined = cat.join_catalog_assets(catalog, mapping, ["gz2_class"], BARRED_ARM_RULES)
     with_files = cat.keep_with_files(joined, images, readable_only)
     labelled = cat.relabel(with_files, "gz2_class", BARRED_ARM_RULES)
     return labelled.select("label", "objid", "asset_id", "gz2_class").distinct()
@@ -72,7 +72,7 @@ def relabel_by_rules(spark: SparkSession, data_dir: str, rules=BARRED_ARM_RULES)
     """Catalog rows relabelled by (pattern, label) rules; flagged classes are
     dropped except under the merger-flag rule."""
     catalog = read_table(spark, data_dir, "galaxy_catalog")
-    objects = cat.unique_objects(catalog, ["sample", "gz2_class"])
+    objects = cat.unique_objects(catalog.filter(cat.matches_any("gz2_class", rules)), ["sample", "gz2_class"])
     return cat.relabel(objects, "gz2_class", rules).select("objid", "sample", "gz2_class", "label").distinct()
 
 
