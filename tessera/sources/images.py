@@ -39,3 +39,18 @@ def read_image_folders(spark: SparkSession, root: str) -> DataFrame:
                        F.col("image.nChannels")).alias("pixels"))
     labels = label_dictionary(rows, "label", "label", "label_idx")
     return rows.join(labels, "label")
+
+
+def read_images_by_id(spark: SparkSession, rows: DataFrame, folder: str, id_col: str = "asset_id") -> DataFrame:
+    """Attach decoded pixels (channel-major R,G,B bytes) of ``<folder>/<id>.jpg``
+    to each row by an equi-join on the id; rows without a decodable file are
+    left out."""
+    ship_package(spark)
+    raw = spark.read.format("image").option("dropInvalid", True).load(f"{folder.rstrip('/')}/*.jpg")
+    files = raw.select(
+        asset_id_from_name(F.element_at(F.split(_decoded_origin(F.col("image.origin")), "/"), -1)).alias(id_col),
+        F.col("image.height").alias("height"), F.col("image.width").alias("width"),
+        F.col("image.nChannels").alias("channels"),
+        img.rgb_planes(F.col("image.data"), F.col("image.height"), F.col("image.width"),
+                       F.col("image.nChannels")).alias("pixels"))
+    return rows.join(files.filter(F.col(id_col).isNotNull()), id_col)

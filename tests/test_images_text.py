@@ -109,3 +109,19 @@ def test_encode_decode_round_trip_and_unknown_characters(spark):
     other = spark.createDataFrame([(9, "zq")], "text_id long, text string").withColumn("n_chars", F.lit(2))
     with pytest.raises(Exception, match="not in vocabulary"):
         tx.encode(other, vocab.filter("ch <> 'q'")).collect()
+
+
+def test_corpus_files_are_read_whole_with_normalised_line_ends(spark, tmp_path):
+    from tessera.sources.text import read_corpus_files
+    (tmp_path / "a.txt").write_bytes("one\r\ntwo\rthree ’\U0001F600\n".encode("utf-8"))
+    (tmp_path / "b.txt").write_bytes(b"")
+    rows = {r.path.rsplit("/", 1)[-1]: r for r in read_corpus_files(spark, str(tmp_path / "*.txt")).collect()}
+    assert rows["a.txt"].text == "one\ntwo\nthree ’\U0001F600\n" and rows["a.txt"].n_chars == 17
+    assert rows["b.txt"].text == "" and rows["b.txt"].n_chars == 0
+
+
+def test_union_of_cohorts_is_a_set(spark):
+    from tessera.operators.catalog import union_cohorts
+    a = spark.createDataFrame([(1, "SB1"), (2, "SB2"), (2, "SB2")], "objid long, label string")
+    b = spark.createDataFrame([("SB2", 2), ("SB3", 3)], "label string, objid long")
+    assert sorted(map(tuple, union_cohorts(a, b).collect())) == [(1, "SB1"), (2, "SB2"), (3, "SB3")]
