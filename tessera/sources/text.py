@@ -10,7 +10,9 @@ from tessera.operators.text import normalize_line_ends
 
 def read_corpus_files(spark: SparkSession, pattern: str) -> DataFrame:
     """(path, text, n_chars) for every file matched by ``pattern``, read whole
-    as UTF-8 with CRLF and lone CR normalised to LF."""
-    files = spark.read.text(pattern, wholetext=True).select(F.input_file_name().alias("path"), "value")
+    as UTF-8 with CRLF and lone CR normalised to LF.  The binary file source
+    is used so that empty files still give a row (with empty text)."""
+    files = spark.read.format("binaryFile").load(pattern).select(
+        "path", F.decode(F.col("content"), "UTF-8").alias("value"))
     text = normalize_line_ends(F.col("value"))
     return files.select("path", text.alias("text"), F.length(text).cast("bigint").alias("n_chars"))
