@@ -18,8 +18,13 @@ def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+# Upper bound on rank buckets: the bucket expression is a comparison tree of
+# this many literal boundaries, kept small enough for generated code.
+MAX_RANGES = 1024
+
+
 def _default_ranges(df: DataFrame) -> int:
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    return min(max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1), MAX_RANGES)
 
 
 def _bucket_expr(key: Column, bounds: list, lo: int, hi: int) -> Column:
@@ -51,7 +56,7 @@ def global_rank(df: DataFrame, order_by, rank_col: str = "position",
     count of all earlier buckets, from a table with one row per bucket.  The
     result depends only on the data, never on partitioning."""
     order = _cols(order_by)
-    n_ranges = ranges or _default_ranges(df)
+    n_ranges = min(ranges or _default_ranges(df), MAX_RANGES)
     key = F.struct(*order) if len(order) > 1 else order[0]
     total = df.count()
     bounds: list = []
