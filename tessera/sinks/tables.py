@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet (optionally partitioned) and return the table
-    read back with the same columns."""
-    writer = df.write.mode(mode)
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
+                options: dict | None = None) -> DataFrame:
+    """Write ``df`` as Parquet (optionally partitioned, with writer
+    ``options``) and return the table read back with the same columns."""
+    writer = df.write.mode(mode).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
