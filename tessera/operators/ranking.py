@@ -10,6 +10,7 @@ over many tasks.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,10 @@ def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+# Inputs with at most this many rows (a checked count) are ranked in one
+# ordered window instead of sampled buckets.
+SINGLE_BUCKET_ROWS = 100_000
+
 # Upper bound on rank buckets: the bucket expression is a comparison tree of
 # this many literal boundaries, kept small enough for generated code.
 MAX_RANGES = 1024
@@ -54,11 +59,19 @@ def global_rank(df: DataFrame, order_by, rank_col: str = "position",
     collected once, at most ``ranges - 1`` of them.  Rows are ranked inside
     their bucket with a window partitioned by bucket, and shifted by the row
     count of all earlier buckets, from a table with one row per bucket.  The
-    result depends only on the data, never on partitioning."""
+    result depends only on the data, never on partitioning.  An input whose
+    counted size is at most ``SINGLE_BUCKET_ROWS`` is ranked in one ordered
+    window instead.  The input is
+    persisted (memory, spilling to disk) because it is read by the count,
+    the boundary sample and both branches of the ranking plan."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     order = _cols(order_by)
     n_ranges = min(ranges or _default_ranges(df), MAX_RANGES)
     key = F.struct(*order) if len(order) > 1 else order[0]
     total = df.count()
+    if total <= SINGLE_BUCKET_ROWS:
+        out = df.withColumn(rank_col, (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
+        return out.withColumn(total_col, F.lit(total).cast("bigint")) if total_col else out
     bounds: list = []
     if total and n_ranges > 1:
         modulus = max(1, total // (n_ranges * 20))

@@ -38,7 +38,9 @@ def test_image_names_parse_to_ids(spark):
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_global_rank_matches_sorting(spark, partitions):
+def test_global_rank_matches_sorting(spark, partitions, monkeypatch):
+    from tessera.operators import ranking
+    monkeypatch.setattr(ranking, "SINGLE_BUCKET_ROWS", 100)  # force the bucketed path on small rows
     rows = spark.range(0, 500).select((F.col("id") * 7919 % 1009).alias("k"), F.col("id")).repartition(partitions)
     ranked = global_rank(rows, ["k", "id"], "pos")
     got = sorted((r.pos, r.k, r.id) for r in ranked.collect())
@@ -46,6 +48,12 @@ def test_global_rank_matches_sorting(spark, partitions):
     assert got == want
 
 
+def test_global_rank_small_input_path(spark):
+    rows = spark.range(0, 50).select((F.col("id") * 17 % 50).alias("k"))
+    assert sorted((r.pos, r.k) for r in global_rank(rows, ["k"], "pos", total_col="n").collect()) == \
+        [(i, i) for i in range(50)]
+
+
 def test_cap_per_class_with_a_hot_class(spark):
     hot = [(0, i) for i in range(300)]  # one class holds most rows
     rest = [(c, 1000 + c * 10 + i) for c in range(1, 4) for i in range(c * 3)]
