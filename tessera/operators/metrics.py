@@ -33,10 +33,10 @@ def cross_entropy_summary(scored: DataFrame, logits: str, target: str) -> DataFr
 
 def confusion_matrix(scored: DataFrame, actual: str, predicted: str, n_classes: int) -> DataFrame:
     """Count per (actual, predicted) index pair, with zero cells present.
-    The grid of pairs has ``n_classes**2`` rows, so it is broadcast."""
+    The grid of pairs has ``n_classes**2`` rows, numbered row-major."""
     spark = scored.sparkSession
-    grid = spark.range(n_classes).select(F.col("id").cast("int").alias("actual")).crossJoin(
-        spark.range(n_classes).select(F.col("id").cast("int").alias("predicted")))
+    grid = spark.range(n_classes * n_classes).select(
+        (F.col("id") / n_classes).cast("int").alias("actual"), F.pmod("id", F.lit(n_classes)).cast("int").alias("predicted"))
     counts = scored.groupBy(F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).agg(
         F.count(F.lit(1)).alias("n_rows"))
     return grid.join(counts, ["actual", "predicted"], "left").select(

@@ -1,8 +1,8 @@
 """Feature scaling with statistics from training rows only.
 
-The statistics table has one row per feature, so it is collected into a
-single wide row and broadcast to every task; its size depends on the number
-of features, never on the data.
+The statistics table has one row per feature, so it is folded into a single
+row that every task receives as a scalar subquery value; its size depends on
+the number of features, never on the data.
 """
 
 from __future__ import annotations
@@ -21,22 +21,23 @@ def fit_scaler(train: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def scaler_row(stats: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The statistics as one row with ``<feature>__mean`` and ``<feature>__sd``."""
-    aggs = []
+    """The statistics as one row with one struct column ``_scaler`` holding
+    ``<feature>__mean`` and ``<feature>__sd``."""
+    fields = []
     for c in features:
-        aggs.append(F.max(F.when(F.col("feature") == c, F.col("mean"))).alias(f"{c}__mean"))
-        aggs.append(F.max(F.when(F.col("feature") == c, F.col("sd"))).alias(f"{c}__sd"))
-    return stats.agg(*aggs)
+        fields.append(F.max(F.when(F.col("feature") == c, F.col("mean"))).alias(f"{c}__mean"))
+        fields.append(F.max(F.when(F.col("feature") == c, F.col("sd"))).alias(f"{c}__sd"))
+    return stats.agg(F.struct(*fields).alias("_scaler"))
 
 
 def standardize(rows: DataFrame, stats: DataFrame, features: Sequence[str], out_col: str = "features") -> DataFrame:
     """Append ``(x - mean) / sd`` for each feature as one double array, with a
-    zero deviation counting as 1."""
-    wide = scaler_row(stats, features)
+    zero deviation counting as 1.  The statistics row is a scalar subquery,
+    computed once and passed to every task as a value."""
+    scaler = scaler_row(stats, features).scalar()
     values = []
     for c in features:
-        sd = F.col(f"{c}__sd")
-        values.append((F.col(c).cast("double") - F.col(f"{c}__mean"))
+        sd = F.col("_scaler")[f"{c}__sd"]
+        values.append((F.col(c).cast("double") - F.col("_scaler")[f"{c}__mean"])
                       / F.when(sd == 0, F.lit(1.0)).otherwise(sd))
-    scaled = rows.crossJoin(F.broadcast(wide)).withColumn(out_col, F.array(*values))
-    return scaled.drop(*wide.columns)
+    return rows.withColumn("_scaler", scaler).withColumn(out_col, F.array(*values)).drop("_scaler")

@@ -71,8 +71,8 @@ def class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     ok = ok_rows(spark, data_dir)
     classes = spark.createDataFrame([(c,) for c in CLASSES], "cls string")
     counts = ok.groupBy("cls").agg(F.count(F.lit(1)).alias("n_rows"))
-    total = ok.agg(F.count(F.lit(1)).alias("_total"))
-    return (classes.join(counts, "cls", "left").crossJoin(total)
+    total = ok.agg(F.count(F.lit(1))).scalar()
+    return (classes.join(counts, "cls", "left").withColumn("_total", total)
             .select("cls", F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
                     F.coalesce(F.try_divide(F.col("n_rows").cast("double"), F.col("_total")), F.lit(0.0))
                     .alias("share")))
