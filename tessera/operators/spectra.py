@@ -37,8 +37,8 @@ def validate(raw: DataFrame) -> DataFrame:
     """One row per specobjid with its normalised class, its features and a
     status: the first failing check of ``no_class``, ``missing_feature`` and
     ``sentinel``, else ``ok``.  Rows sharing a specobjid are exact copies,
-    so one is kept per key."""
-    rows = by_position(raw).dropDuplicates(["specobjid"])
+    so a hash distinct keeps one per key."""
+    rows = by_position(raw).distinct()
     cls = normalized_class(F.col("class"))
     missing = F.lit(False)
     for name in FEATURES:

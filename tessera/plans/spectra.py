@@ -110,7 +110,7 @@ FROM long GROUP BY feature
 
 def one_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each object's stored class as a one-hot vector over GALAXY, QSO, STAR."""
-    raw = read_table(spark, data_dir, "spectro_objects").select("specobjid", "class").dropDuplicates(["specobjid"])
+    raw = read_table(spark, data_dir, "spectro_objects").select("specobjid", "class").distinct()
     cls = F.col("class")
     idx = F.array_position(F.array(*[F.lit(c) for c in CLASSES]), cls)
     return raw.select("specobjid", F.when(idx > 0, idx - 1).cast("int").alias("label_idx"),
