@@ -70,10 +70,11 @@ def packed(df: DataFrame, keys: list[str], rows: int, pack_rows: int):
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of the undirected edges (``a``, ``b``), both long.
 
-    Returns ``node`` and ``root``, the smallest id of the node's component, for
-    every node with an edge to another.  Each round points every node at its
-    smallest neighbour and replaces nodes by what they point at, until no edge
-    between different nodes is left."""
+    Returns ``node`` and ``root``, a label that exactly the nodes of one component
+    share, for every node with an edge to another.  Each round points every node at
+    its smallest neighbour and replaces nodes by a hash of what they point at, until
+    no edge between different nodes is left.  The hash deals the order out anew, so
+    that long chains, too, shrink by a share of their length in each round."""
     pairs = lambda df: df.filter("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     left = settle(pairs(edges), "components-edges")
@@ -82,7 +83,7 @@ def components(edges: DataFrame) -> DataFrame:
         both = left.union(left.select("b", "a"))
         up = settle(both.groupBy(F.col("a").alias("node"))
                     .agg(F.min("b").alias("least"))
-                    .select("node", F.least("node", "least").alias("root")), "components-roots")
+                    .select("node", F.xxhash64(F.least("node", "least")).alias("root")), "components-roots")
         rounds.append(up)
         left = settle(pairs(
             left.join(up.select(F.col("node").alias("a"), F.col("root").alias("ra")), "a")
@@ -101,8 +102,9 @@ def smallest_member(rows: DataFrame, edges: DataFrame, id_col: str) -> DataFrame
     """Add ``component_id`` to ``rows``: the smallest ``id_col`` among the rows
     whose ``class_id`` is connected to the row's own by ``edges``.  Rows without
     a class are their own component."""
-    classed = rows.join(components(edges).withColumnRenamed("node", "class_id"), "class_id", "left") \
-        .withColumn("root", F.coalesce("root", "class_id"))
+    own = F.xxhash64(F.lit("alone"), "class_id")
+    classed = (rows.join(components(edges).withColumnRenamed("node", "class_id"), "class_id", "left")
+               .withColumn("root", F.when(F.col("class_id").isNotNull(), F.coalesce("root", own))))
     least = classed.filter("root is not null").groupBy("root").agg(F.min(id_col).alias("least_id"))
     return (classed.join(least, "root", "left")
             .withColumn("component_id", F.when(F.col("root").isNull(), F.col(id_col)).otherwise(F.col("least_id")))

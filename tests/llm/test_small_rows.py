@@ -37,7 +37,9 @@ def union(pairs, nodes):
 def test_components_match_union_find(spark):
     rng = random.Random(3)
     pairs = [(rng.randrange(300), rng.randrange(300)) for _ in range(220)] + [(k, k + 1) for k in range(400, 460)] + [(7, 7)]
-    found = {r.node: r.root for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
+    roots = {r.node: r.root for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
+    least = {root: min(n for n in roots if roots[n] == root) for root in roots.values()}
+    found = {n: least[root] for n, root in roots.items()}
     expected = union(pairs, {n for p in pairs if p[0] != p[1] for n in p})
     assert found == expected
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
