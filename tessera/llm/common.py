@@ -48,9 +48,10 @@ def pair_tiles(df: DataFrame, key: str, member: Column, slice_rows: int) -> Data
 
     Groups are cut into slices by a hash of ``member``; tile (a, b) holds the
     slices a and b.  Groups of one row are left out.  Adds ``own`` (the row's
-    slice), ``tile_a`` and ``tile_b``."""
-    sizes = (df.groupBy(key).agg(F.count(F.lit(1)).alias("group_rows")).filter("group_rows > 1")
-             .select(key, F.ceil(F.col("group_rows") / slice_rows).cast("int").alias("slices")))
+    slice), ``tile_a`` and ``tile_b``.  The sizes are written first: joined to a
+    table, and not to an aggregate, a large group can be split over tasks."""
+    sizes = settle(df.groupBy(key).agg(F.count(F.lit(1)).alias("group_rows")).filter("group_rows > 1")
+                   .select(key, F.ceil(F.col("group_rows") / slice_rows).cast("int").alias("slices")), "group-sizes")
     return (df.join(sizes, key)
             .withColumn("own", F.pmod(F.xxhash64(member), F.col("slices")).cast("int"))
             .withColumn("other", F.explode(F.expr("sequence(0, slices - 1)")))
@@ -103,9 +104,9 @@ def smallest_member(rows: DataFrame, edges: DataFrame, id_col: str) -> DataFrame
     whose ``class_id`` is connected to the row's own by ``edges``.  Rows without
     a class are their own component."""
     own = F.xxhash64(F.lit("alone"), "class_id")
-    classed = (rows.join(components(edges).withColumnRenamed("node", "class_id"), "class_id", "left")
-               .withColumn("root", F.when(F.col("class_id").isNotNull(), F.coalesce("root", own))))
-    least = classed.filter("root is not null").groupBy("root").agg(F.min(id_col).alias("least_id"))
+    classed = settle(rows.join(components(edges).withColumnRenamed("node", "class_id"), "class_id", "left")
+                     .withColumn("root", F.when(F.col("class_id").isNotNull(), F.coalesce("root", own))), "classed-rows")
+    least = settle(classed.filter("root is not null").groupBy("root").agg(F.min(id_col).alias("least_id")), "least-ids")
     return (classed.join(least, "root", "left")
             .withColumn("component_id", F.when(F.col("root").isNull(), F.col(id_col)).otherwise(F.col("least_id")))
             .drop("root", "least_id"))

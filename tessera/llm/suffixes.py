@@ -186,7 +186,8 @@ def trimmed_texts(df: DataFrame, text: str, length: int) -> DataFrame:
                     "anchor": anchor.view(np.int64), "digest": digest.view(np.int64)})
 
     runs = settle(texts.mapInPandas(find_runs, "text_id long, n_bytes long, first int, places int, anchor long, digest long"), "anchored-runs")
-    again = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("anchor")
+    # written before the join, so that the runs of a frequent anchor can be split over tasks
+    again = settle(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("anchor"), "repeated-anchors")
     shared = settle(runs.join(again, "anchor", "left_semi"), "shared-runs")
 
     key = ["text_id", "n_bytes"]
