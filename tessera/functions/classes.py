@@ -67,6 +67,11 @@ def asset_id_from_name(name: Column, ext: str = "jpg") -> Column:
     return F.when(name.rlike(rf"^[0-9]+\.{ext}$"), digits.try_cast("bigint"))
 
 
+def is_file_of(name: Column, asset_id: Column, ext: str = "jpg") -> Column:
+    """Whether ``name`` is exactly ``<asset_id>.ext``, without leading zeros."""
+    return name == F.concat(asset_id.cast("string"), F.lit(f".{ext}"))
+
+
 def asset_path(root: str, folder: Column, asset_id: Column, ext: str = "png") -> Column:
     """``root/folder/<asset_id>.ext`` joined as plain text, without escaping."""
     return F.concat_ws("/", F.lit(root), folder,

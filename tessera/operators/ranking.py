@@ -1,97 +1,52 @@
 """Ordering operators: global rank, per-class caps, splits, batches and slices.
 
 None of these runs an unpartitioned window over the data.  A global rank is
-computed by cutting the ordering into buckets at sampled boundaries,
-numbering rows inside each bucket, and adding per-bucket offsets from a
-table with one row per bucket.  A per-class cap ranks inside salted
+computed by dealing the rows into consecutive ranges of the order, numbering
+the rows of each range, and adding offsets from a table with one row per
+range.  A per-class cap ranks inside salted
 sub-groups first, so a class holding a third of all rows is still spread
 over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import work_dir
+
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-# Inputs with at most this many rows (a checked count) are ranked in one
-# ordered window instead of sampled buckets.
-SINGLE_BUCKET_ROWS = 100_000
-
-# Upper bound on rank buckets: the bucket expression is a comparison tree of
-# this many literal boundaries, kept small enough for generated code.
-MAX_RANGES = 1024
-
-
-def _default_ranges(df: DataFrame) -> int:
-    return min(max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1), MAX_RANGES)
-
-
-def _bucket_expr(key: Column, bounds: list, lo: int, hi: int) -> Column:
-    """Index of the bucket holding ``key``: the number of boundaries not
-    greater than it, found by a balanced tree of comparisons."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < bounds[mid], _bucket_expr(key, bounds, lo, mid)).otherwise(
-        _bucket_expr(key, bounds, mid + 1, hi))
-
-
-def _literal(value) -> Column:
-    if isinstance(value, dict) or hasattr(value, "asDict"):
-        items = value.asDict() if hasattr(value, "asDict") else value
-        return F.struct(*[_literal(v).alias(k) for k, v in items.items()])
-    return F.lit(value)
-
-
 def global_rank(df: DataFrame, order_by, rank_col: str = "position",
                 total_col: str | None = None, ranges: int | None = None) -> DataFrame:
     """Append the zero-based position of each row in the total order
     ``order_by`` (unique and non-null, e.g. ending with the key).
 
-    Boundaries splitting the order into about ``ranges`` buckets are taken
-    from a hash sample of the rows (a function of the values only) and
-    collected once, at most ``ranges - 1`` of them.  Rows are ranked inside
-    their bucket with a window partitioned by bucket, and shifted by the row
-    count of all earlier buckets, from a table with one row per bucket.  The
-    result depends only on the data, never on partitioning.  An input whose
-    counted size is at most ``SINGLE_BUCKET_ROWS`` is ranked in one ordered
-    window instead.  The input is
-    persisted (memory, spilling to disk) because it is read by the count,
-    the boundary sample and both branches of the ranking plan."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    order = _cols(order_by)
-    n_ranges = min(ranges or _default_ranges(df), MAX_RANGES)
-    key = F.struct(*order) if len(order) > 1 else order[0]
-    total = df.count()
-    if total <= SINGLE_BUCKET_ROWS:
-        out = df.withColumn(rank_col, (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
-        return out.withColumn(total_col, F.lit(total).cast("bigint")) if total_col else out
-    bounds: list = []
-    if total and n_ranges > 1:
-        modulus = max(1, total // (n_ranges * 20))
-        sample = (df.select(key.alias("_k")).filter(F.pmod(F.xxhash64(*order), F.lit(modulus)) == 0)
-                  .orderBy("_k").collect())
-        keys = [r["_k"] for r in sample]
-        step = max(1, len(keys) // n_ranges)
-        bounds = [_literal(k) for k in keys[step::step]][: n_ranges - 1]
-    bucket = _bucket_expr(key, bounds, 0, len(bounds)) if bounds else F.lit(0)
-    with_bucket = df.withColumn("__gr_bucket", bucket)
-    within = Window.partitionBy("__gr_bucket").orderBy(*order)
-    ranked = with_bucket.withColumn("__gr_local", F.row_number().over(within) - 1)
-    counts = with_bucket.groupBy("__gr_bucket").agg(F.count(F.lit(1)).alias("__gr_n"))
-    before = Window.orderBy("__gr_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__gr_bucket", F.coalesce(F.sum("__gr_n").over(before), F.lit(0)).alias("__gr_offset"))
-    out = ranked.join(F.broadcast(offsets), "__gr_bucket").withColumn(
-        rank_col, (F.col("__gr_offset") + F.col("__gr_local")).cast("bigint"))
+    The rows are dealt into ``ranges`` consecutive ranges of the order (by
+    default as many as the session has shuffle partitions) and written once
+    to the shared working folder.  Each range is then ranked by itself and
+    shifted by the row count of all earlier ones, from a table with one row
+    per range.  The result depends only on the data, never on where the
+    ranges begin."""
+    spark, order = df.sparkSession, _cols(order_by)
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(ranges, *order).withColumn("__gr_range", F.spark_partition_id())
+    path = work_dir(spark, "global_rank")
+    ranged.write.parquet(path)
+    laid = spark.read.schema(ranged.schema).parquet(path)
+    within = Window.partitionBy("__gr_range").orderBy(*order)
+    counts = laid.groupBy("__gr_range").agg(F.count(F.lit(1)).alias("__gr_n"))
+    before = Window.orderBy("__gr_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__gr_range", F.coalesce(F.sum("__gr_n").over(before), F.lit(0)).alias("__gr_offset"),
+                            F.sum("__gr_n").over(Window.partitionBy()).alias("__gr_total"))
+    out = laid.withColumn("__gr_local", F.row_number().over(within) - 1).join(F.broadcast(offsets), "__gr_range")
+    out = out.withColumn(rank_col, (F.col("__gr_offset") + F.col("__gr_local")).cast("bigint"))
     if total_col:
-        out = out.withColumn(total_col, F.lit(total).cast("bigint"))
-    return out.drop("__gr_bucket", "__gr_local", "__gr_offset")
+        out = out.withColumn(total_col, F.col("__gr_total").cast("bigint"))
+    return out.drop("__gr_range", "__gr_local", "__gr_offset", "__gr_total")
 
 
 def cap_per_class(df: DataFrame, class_cols, order_by, n: int, rank_col: str = "rank",

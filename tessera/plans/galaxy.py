@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import images as img
-from tessera.functions.classes import BARRED_ARM_RULES, asset_id_from_name, asset_path, file_name
+from tessera.functions.classes import BARRED_ARM_RULES, asset_id_from_name, asset_path, file_name, is_file_of, is_flagged
 from tessera.operators import catalog as cat
 from tessera.operators.encoding import label_dictionary
 from tessera.operators.ranking import cap_per_class
@@ -49,8 +49,8 @@ def barred_spiral_slice(spark: SparkSession, data_dir: str, per_label: int = 20)
 
 BARRED_SPIRAL_SLICE_SQL = r"""
 WITH files AS (
-  SELECT DISTINCT TRY_CAST(regexp_extract(path, '/([0-9]+)\.jpg$', 1) AS BIGINT) AS asset_id
-  FROM galaxy_images WHERE regexp_matches(path, '/[0-9]+\.jpg$')
+  SELECT DISTINCT TRY_CAST(regexp_extract(path, '/(0|[1-9][0-9]*)\.jpg$', 1) AS BIGINT) AS asset_id
+  FROM galaxy_images WHERE regexp_matches(path, '/(0|[1-9][0-9]*)\.jpg$')
 ), cand AS (
   SELECT DISTINCT c.objid, m.asset_id, c.gz2_class
   FROM galaxy_catalog c JOIN asset_map m ON c.objid = m.objid AND c.sample = m.sample
@@ -96,8 +96,8 @@ CATALOG_WITH_IMAGES_SQL = r"""
 SELECT DISTINCT c.objid, c.sample, m.asset_id, c.gz2_class, c.bar_frac_debiased, c.merger_frac_debiased
 FROM galaxy_catalog c JOIN asset_map m ON c.objid = m.objid AND c.sample = m.sample
 WHERE m.asset_id IN (
-  SELECT TRY_CAST(regexp_extract(path, '/([0-9]+)\.jpg$', 1) AS BIGINT) FROM galaxy_images
-  WHERE regexp_matches(path, '/[0-9]+\.jpg$'))
+  SELECT TRY_CAST(regexp_extract(path, '/(0|[1-9][0-9]*)\.jpg$', 1) AS BIGINT) FROM galaxy_images
+  WHERE regexp_matches(path, '/(0|[1-9][0-9]*)\.jpg$'))
 """
 
 
@@ -141,6 +141,44 @@ FROM galaxy_catalog WHERE bar_frac_debiased > 0.8
 """
 
 
+def union_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One training list of three overlapping cohorts: unflagged barred spirals,
+    mergers, and objects that voters are sure have a bar."""
+    catalog = read_table(spark, data_dir, "galaxy_catalog").select(
+        "objid", "sample", "gz2_class", "bar_frac_debiased", "merger_frac_debiased")
+    cls, bar = F.col("gz2_class"), F.col("bar_frac_debiased")
+    return cat.union_cohorts(catalog.filter(cls.contains("SB") & ~is_flagged(cls)),
+                             catalog.filter(cls.contains("(m)")),
+                             catalog.filter((bar > 0.8) & ~F.isnan(bar)))
+
+
+UNION_COHORTS_SQL = r"""
+SELECT DISTINCT objid, sample, gz2_class, bar_frac_debiased, merger_frac_debiased FROM galaxy_catalog
+WHERE (contains(gz2_class, 'SB') AND NOT regexp_matches(gz2_class, '(?s)\(.\)'))
+   OR contains(gz2_class, '(m)') OR (bar_frac_debiased > 0.8 AND NOT isnan(bar_frac_debiased))
+"""
+
+
+def image_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many galaxies of each catalog sample survive each step towards a
+    usable image: mapping, file and readable pixels."""
+    return cat.image_coverage(*_inputs(spark, data_dir))
+
+
+IMAGE_COVERAGE_REPORT_SQL = r"""
+WITH o AS (SELECT DISTINCT objid, sample FROM galaxy_catalog),
+f AS (SELECT regexp_extract(path, '([^/]*)$', 1) AS name, max(height) AS height FROM galaxy_images GROUP BY 1),
+m AS (
+  SELECT a.objid, a.sample, count(f.name) AS files, count(*) FILTER (WHERE f.height > 0) AS good
+  FROM asset_map a LEFT JOIN f ON f.name = CAST(a.asset_id AS VARCHAR) || '.jpg' GROUP BY ALL
+)
+SELECT o.sample, count(*) AS n_objects, count(m.objid) AS n_mapped,
+       count(*) FILTER (WHERE m.objid IS NULL AND o.objid IN (SELECT objid FROM asset_map)) AS n_other_sample,
+       count(*) FILTER (WHERE m.files > 0) AS n_with_file, count(*) FILTER (WHERE m.good > 0) AS n_readable
+FROM o LEFT JOIN m ON o.objid = m.objid AND o.sample = m.sample GROUP BY ROLLUP (o.sample)
+"""
+
+
 def class_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct raw classes in code-point order, indexed from 0."""
     return label_dictionary(read_table(spark, data_dir, "galaxy_catalog"), "gz2_class")
@@ -166,7 +204,7 @@ SELECT asset_id, 'out/' || sample || '/' || CAST(asset_id AS VARCHAR) || '.png'
 def readable_id_images(images: DataFrame) -> DataFrame:
     """Decoded image files whose name is an asset id."""
     files = images.withColumn("asset_id", asset_id_from_name(file_name(F.col("path"))))
-    return files.filter(F.col("asset_id").isNotNull() & (F.col("height") > 0))
+    return files.filter(is_file_of(file_name(F.col("path")), F.col("asset_id")) & (F.col("height") > 0))
 
 
 def images_for_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import images as img
-from tessera.functions.classes import asset_id_from_name
+from tessera.functions.classes import asset_id_from_name, is_file_of
 from tessera.operators.encoding import label_dictionary
 from tessera.session import ship_package
 
@@ -47,10 +47,11 @@ def read_images_by_id(spark: SparkSession, rows: DataFrame, folder: str, id_col:
     left out."""
     ship_package(spark)
     raw = spark.read.format("image").option("dropInvalid", True).load(f"{folder.rstrip('/')}/*.jpg")
-    files = raw.select(
-        asset_id_from_name(F.element_at(F.split(_decoded_origin(F.col("image.origin")), "/"), -1)).alias(id_col),
+    name = F.element_at(F.split(_decoded_origin(F.col("image.origin")), "/"), -1)
+    files = raw.filter(is_file_of(name, asset_id_from_name(name))).select(
+        asset_id_from_name(name).alias(id_col),
         F.col("image.height").alias("height"), F.col("image.width").alias("width"),
         F.col("image.nChannels").alias("channels"),
         img.rgb_planes(F.col("image.data"), F.col("image.height"), F.col("image.width"),
                        F.col("image.nChannels")).alias("pixels"))
-    return rows.join(files.filter(F.col(id_col).isNotNull()), id_col)
+    return rows.join(files, id_col)

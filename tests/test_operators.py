@@ -38,9 +38,7 @@ def test_image_names_parse_to_ids(spark):
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_global_rank_matches_sorting(spark, partitions, monkeypatch):
-    from tessera.operators import ranking
-    monkeypatch.setattr(ranking, "SINGLE_BUCKET_ROWS", 100)  # force the bucketed path on small rows
+def test_global_rank_matches_sorting(spark, partitions):
     rows = spark.range(0, 500).select((F.col("id") * 7919 % 1009).alias("k"), F.col("id")).repartition(partitions)
     ranked = global_rank(rows, ["k", "id"], "pos")
     got = sorted((r.pos, r.k, r.id) for r in ranked.collect())
@@ -48,12 +46,20 @@ def test_global_rank_matches_sorting(spark, partitions, monkeypatch):
     assert got == want
 
 
-def test_global_rank_small_input_path(spark):
+def test_global_rank_of_few_rows_and_none(spark):
     rows = spark.range(0, 50).select((F.col("id") * 17 % 50).alias("k"))
+    assert global_rank(rows.limit(0), ["k"], "pos", total_col="n").count() == 0
+    assert sorted((r.pos, r.n) for r in global_rank(rows.limit(3), ["k"], "pos", total_col="n").collect()) == [(i, 3) for i in range(3)]
     assert sorted((r.pos, r.k) for r in global_rank(rows, ["k"], "pos", total_col="n").collect()) == \
         [(i, i) for i in range(50)]
 
 
+def test_zero_padded_names_are_no_files_of_an_asset(spark):
+    images = spark.createDataFrame([("file:/a/007.jpg", 1), ("file:/a/12.jpg", 1), ("file:/a/012.jpg", 1), ("file:/a/0.jpg", 1)],
+                                   "path string, height int")
+    assert sorted(r.asset_id for r in cat.existing_assets(images).collect()) == [0, 12]
+
+
 def test_cap_per_class_with_a_hot_class(spark):
     hot = [(0, i) for i in range(300)]  # one class holds most rows
     rest = [(c, 1000 + c * 10 + i) for c in range(1, 4) for i in range(c * 3)]
