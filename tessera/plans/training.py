@@ -9,6 +9,8 @@ returns the scored held-out rows or a per-run summary.
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +19,14 @@ from tessera.models import nn
 from tessera.models.distributed import gradient_sums
 from tessera.models.scoring import argmax, network_column
 from tessera.models.store import load_model, save_model
-from tessera.models.training import FitOptions, Run, default_shards, evaluate, fit, history_frame, prepare
+from tessera.models.training import FitOptions, FitResult, Run, default_shards, evaluate, fit, history_frame, prepare
 from tessera.operators.ranking import cap_per_class, random_split
 from tessera.operators.scaling import fit_scaler
 from tessera.operators.spectra import CLASSES, FEATURES, class_index
 from tessera.plans import digits as dg
 from tessera.plans import housing as hs
 from tessera.plans import spectra as sp
-from tessera.session import work_dir
+from tessera.session import ship_package, work_dir
 from tessera.sinks.tables import write_csv, write_table
 
 
@@ -224,48 +226,58 @@ def _digit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("split") == "test", F.lit("valid")).alias("split"))
 
 
-def digit_softmax_training(spark: SparkSession, data_dir: str, epochs: int = 50, seed: int = 0,
+def fit_softmax(train: DataFrame, iterations: int, run_id: int = 1) -> FitResult:
+    """Multinomial logistic regression of ``label`` on ``pixels`` (bytes / 255),
+    by Spark's own distributed solver.  Without training rows all weights are
+    zero.  The history holds the mean training loss after each iteration."""
+    rows = train.select(array_to_vector(unit_doubles(F.col("pixels"))).alias("features"), F.col("label").cast("double").alias(
+        "label", metadata={"ml_attr": {"type": "nominal", "name": "label", "num_vals": SOFTMAX[0]["out"]}}))
+    n_train = rows.count()
+    if not n_train:
+        return FitResult(run_id, {"1.W": np.zeros((10, dg.DIGIT_BYTES)), "1.b": np.zeros(10)}, 0)
+    model = LogisticRegression(family="multinomial", maxIter=iterations, standardization=False).fit(rows)
+    params = {"1.W": model.coefficientMatrix.toArray(), "1.b": model.interceptVector.toArray()}
+    history = [{"epoch": k, "train_loss": float(loss), "train_accuracy": None, "n_train": n_train,
+                "valid_loss": None, "valid_accuracy": None, "n_valid": None}
+               for k, loss in enumerate(model.summary.objectiveHistory)]
+    return FitResult(run_id, params, max(0, len(history) - 1), history)
+
+
+def _predicted_digits(rows: DataFrame, result: FitResult) -> DataFrame:
+    logits = network_column(rows, F.col("pixels"), SOFTMAX, result.params, (dg.DIGIT_BYTES,), "bytes")
+    return rows.select("image_id", "label", argmax(logits).alias("predicted"))
+
+
+def digit_softmax_training(spark: SparkSession, data_dir: str, iterations: int = 50,
                            out_dir: str | None = None) -> DataFrame:
-    """Multinomial logistic regression on digit pixels (Adam, batch 32);
-    returns each test image with its label and predicted digit."""
+    """Multinomial logistic regression on digit pixels; saves the model and its
+    history, and returns each test image with its label and predicted digit."""
+    ship_package(spark)
     out = out_dir or work_dir(spark, "digit_softmax_training")
     rows = _digit_rows(spark, data_dir)
-    data = prepare(rows, "image_id", ["pixels", "label", "split"], default_shards(rows.count()), seed)
-    opts = FitOptions(epochs=epochs, batch_size=32, lr=0.001, keep="last")
-    zeros = {"1.W": np.zeros((10, dg.DIGIT_BYTES)), "1.b": np.zeros(10)}
-    [result] = fit(data, [Run(1, SOFTMAX, zeros, opts, seed)], "pixels", "label", (dg.DIGIT_BYTES,), x_kind="bytes")
+    result = fit_softmax(rows.filter(F.col("split") == "train"), iterations)
     save_model(spark, f"{out}/model", SOFTMAX, result.params, {"input": "bytes/255"})
     write_table(history_frame(spark, [result]), f"{out}/history")
-    test = data.filter(F.col("split") == "valid")
-    logits = network_column(test, F.col("pixels"), SOFTMAX, result.params, (dg.DIGIT_BYTES,), "bytes")
-    scored = test.select("image_id", "label", argmax(logits).alias("predicted"))
-    written = write_table(scored, f"{out}/predictions")
-    data.unpersist()
-    return written
+    return write_table(_predicted_digits(rows.filter(F.col("split") == "valid"), result), f"{out}/predictions")
 
 
-def learning_curve(spark: SparkSession, data_dir: str, caps=(10, 100, 1000), epochs: int = 50, seed: int = 0,
+def learning_curve(spark: SparkSession, data_dir: str, caps=(10, 100, 1000), iterations: int = 50,
                    out_dir: str | None = None) -> DataFrame:
     """Softmax regression trained on at most n images per digit for each cap
-    n (all caps in the same jobs), scored on all test digits."""
+    n, scored on all test digits."""
+    ship_package(spark)
     out = out_dir or work_dir(spark, "learning_curve")
     rows = _digit_rows(spark, data_dir)
     ranked = cap_per_class(rows.filter(F.col("split") == "train").select("image_id", "label"),
                            ["label"], ["image_id"], max(caps)).select("image_id", "rank")
-    with_rank = rows.join(ranked, "image_id", "left")
-    splits = F.array(*[F.when(F.col("split") == "valid", F.lit("valid"))
-                       .when(F.col("rank") <= cap, F.lit("train")) for cap in caps])
-    data = prepare(with_rank.withColumn("splits", splits), "image_id", ["pixels", "label", "splits"],
-                   default_shards(rows.count()), seed)
-    runs = [Run(i, SOFTMAX, {"1.W": np.zeros((10, dg.DIGIT_BYTES)), "1.b": np.zeros(10)},
-                FitOptions(epochs=epochs, batch_size=32, lr=0.001, keep="last"), seed) for i in range(len(caps))]
-    results = fit(data, runs, "pixels", "label", (dg.DIGIT_BYTES,), split_col="splits", x_kind="bytes")
-    data.unpersist()
+    train = write_table(rows.join(ranked, "image_id").select("pixels", "label", "rank"), f"{out}/capped")
+    test = rows.filter(F.col("split") == "valid")
+    results = [fit_softmax(train.filter(F.col("rank") <= cap), iterations, run_id) for run_id, cap in enumerate(caps)]
     write_table(history_frame(spark, results), f"{out}/history")
     summary = []
-    for cap, res in zip(caps, results):
-        last = res.history[-1] if res.history else {}
-        summary.append((cap, last.get("n_train", 0), last.get("valid_accuracy")))
+    for cap, result in zip(caps, results):
+        right = _predicted_digits(test, result).agg(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
+        summary.append((cap, result.history[0]["n_train"] if result.history else 0, right))
     return spark.createDataFrame(summary, "per_class int, n_train bigint, test_accuracy double")
 
 

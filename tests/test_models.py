@@ -1,6 +1,8 @@
 """Distributed model jobs on small rows: exact gradients independent of
 partitioning, sharded fitting, and save/load."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from tessera.models.distributed import gradient_sums
 from tessera.models.scoring import network_column
 from tessera.models.store import load_model, save_model
 from tessera.models.training import FitOptions, Run, fit, prepare
+from tessera.plans import training
 
 SPEC = [{"type": "dense", "in": 3, "out": 5}, {"type": "relu"}, {"type": "dense", "in": 5, "out": 2}]
 
@@ -75,3 +78,20 @@ def test_one_shard_fit_equals_round_by_round_fit(spark):
     assert [h["valid_loss"] for h in whole.history] == pytest.approx([h["valid_loss"] for h in rounds.history])
     assert whole.best_epoch == rounds.best_epoch
     one.unpersist()
+
+
+@pytest.mark.parametrize("shards", [2, 10, 32])
+def test_every_shard_gets_its_share_of_rows(spark, shards):
+    data = prepare(spark.range(20000).withColumnRenamed("id", "key"), "key", [], shards)
+    sizes = [r["count"] for r in data.groupBy(F.spark_partition_id()).count().collect()]
+    data.unpersist()
+    assert len(sizes) == shards and max(sizes) < 1.3 * 20000 / shards
+
+
+def test_softmax_learns_digits_and_reports_capped_fits(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    found = training.digit_softmax_training(spark, folder).toPandas()
+    assert (found["label"] == found["predicted"]).mean() >= 0.8
+    curve = {r.per_class: r for r in training.learning_curve(spark, folder, caps=(5, 100)).collect()}
+    assert curve[5].n_train == 50 and curve[100].n_train > 500
+    assert curve[100].test_accuracy >= curve[5].test_accuracy - 0.05
