@@ -3,10 +3,9 @@
 Rows never leave the executors.  Each task streams its partition through the
 network in Arrow batches and emits parameter-sized partial results (gradient
 sums, or locally trained weights), cut into chunks of at most ``CHUNK``
-values.  With many partitions the partials are summed on executors, grouped
-by (parameter, chunk), so the driver receives exactly one model's worth of
-numbers however many partitions there are; with a handful of partitions the
-few copies are summed on the driver, saving a stage per round.
+values.  The partials are summed on executors in levels, grouped by
+(parameter, chunk), so the driver receives exactly one model's worth of
+numbers however many partitions there are.
 """
 
 from __future__ import annotations
@@ -53,29 +52,33 @@ def _values(raw) -> np.ndarray:
 
 
 def _sum_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    total = np.sum(np.stack([_values(v) for v in pdf["values"]]), axis=0)
+    pdf = pdf.sort_values("part")  # always the same order of additions
+    total = np.zeros(len(_values(pdf["values"].iloc[0])))
+    for raw in pdf["values"]:
+        total += _values(raw)
     return pd.DataFrame({"name": [pdf["name"].iloc[0]], "chunk": [int(pdf["chunk"].iloc[0])],
-                         "values": [total.tobytes()]})
+                         "values": [total.tobytes()], "part": [int(pdf["part"].iloc[0]) // FAN_IN]})
 
 
-# Up to this many partitions, the partial arrays (at most this many copies of
-# one model) are summed on the driver; beyond it they are summed on executors.
-DRIVER_REDUCE_LIMIT = 8
+# Copies of one array that a task sums at once.
+FAN_IN = 16
 
 
 def reduce_partials(partials: DataFrame) -> dict[str, np.ndarray]:
-    """Sum partial arrays by (name, chunk) and return the totals,
-    reassembled per name, on the driver."""
-    if partials.rdd.getNumPartitions() <= DRIVER_REDUCE_LIMIT:
-        sums: dict[tuple[str, int], np.ndarray] = {}
-        for row in partials.collect():
-            key = (row["name"], row["chunk"])
-            values = _values(row["values"])
-            sums[key] = values.copy() if key not in sums else sums[key] + values
-        rows = [(name, chunk, values) for (name, chunk), values in sums.items()]
-    else:
-        summed = partials.groupBy("name", "chunk").applyInPandas(_sum_group, PARTIAL_SCHEMA)
-        rows = [(r["name"], r["chunk"], _values(r["values"])) for r in summed.collect()]
+    """Sum partial arrays by (name, chunk) and return the totals, reassembled
+    per name, on the driver.
+
+    The executors sum in levels, ``FAN_IN`` partitions at a time, so neither a
+    task nor the driver ever holds a copy of the arrays for each partition."""
+    left = partials.rdd.getNumPartitions()
+    summed = partials.withColumn("part", F.spark_partition_id().cast("bigint"))
+    while True:
+        summed = summed.groupBy("name", "chunk", F.floor(F.col("part") / FAN_IN)).applyInPandas(
+            _sum_group, f"{PARTIAL_SCHEMA}, part bigint")
+        left = -(-left // FAN_IN)
+        if left <= 1:
+            break
+    rows = [(r["name"], r["chunk"], _values(r["values"])) for r in summed.collect()]
     parts: dict[str, list[tuple[int, np.ndarray]]] = {}
     for name, chunk, values in rows:
         parts.setdefault(name, []).append((chunk, values))

@@ -95,3 +95,13 @@ def test_softmax_learns_digits_and_reports_capped_fits(spark, data_root):
     curve = {r.per_class: r for r in training.learning_curve(spark, folder, caps=(5, 100)).collect()}
     assert curve[5].n_train == 50 and curve[100].n_train > 500
     assert curve[100].test_accuracy >= curve[5].test_accuracy - 0.05
+
+
+def test_partial_sums_in_several_levels(spark):
+    from tessera.models.distributed import chunks, map_partitions, partials_frame, reduce_partials
+
+    def count(batches):
+        yield partials_frame(list(chunks("rows", np.array([sum(len(b) for b in batches), 1.0]))))
+
+    totals = reduce_partials(map_partitions(spark.range(0, 1000, 1, 40), count))
+    assert totals["rows"].tolist() == [1000.0, 40.0]
