@@ -21,6 +21,8 @@ WINDOW, BATCH = 256, 128
 WIDTHS, FILTERS = (2, 3, 4), 16
 #: At most so many labelled texts are drawn for training, an excerpt of each.
 TRAIN_ROWS, EXCERPT_CHARS = 6000, 700
+#: Texts cut out for each one drawn; covers the error of the estimated count.
+DRAW_MARGIN = 1.3
 UNDETERMINED = "und"
 
 
@@ -121,15 +123,21 @@ class ByteConvNet:
 
 
 def train(labelled: DataFrame, text: str, label: str, max_rows: int = TRAIN_ROWS) -> ByteConvNet | None:
-    """Fit a network on at most ``max_rows`` rows of ``labelled``, drawn by a hash
-    of their text, with an excerpt from anywhere in each.
+    """Fit a network on at most ``max_rows`` different texts of ``labelled``, drawn
+    by a hash of the text, with an excerpt from anywhere in each.
 
-    Rows with a null label or no letters teach nothing; None where none is left."""
-    known = labelled.filter(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    The hash range that holds about as many texts is cut out first, so no more than
+    the drawn rows reach the driver, however large the table is.  Rows with a null
+    label or no letters teach nothing; None where none is left."""
     drawn = F.xxhash64(text)
+    known = labelled.filter(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    texts = known.agg(F.approx_count_distinct(drawn)).first()[0]
+    share = min(1.0, DRAW_MARGIN * max_rows / max(texts, 1))
+    last = min(2**63 - 1, int(share * 2**64) - 2**63)
     start = 1 + F.pmod(drawn, F.greatest(F.length(text) - EXCERPT_CHARS, F.lit(0)) + 1)
     excerpt = F.substring(F.col(text), start.cast("int"), F.lit(EXCERPT_CHARS))
-    rows = (known.select(drawn.alias("drawn"), excerpt.alias("excerpt"), F.col(label).cast("string").alias("label"))
+    rows = (known.filter(drawn <= last)
+            .select(drawn.alias("drawn"), excerpt.alias("excerpt"), F.col(label).cast("string").alias("label")).distinct()
             .orderBy("drawn", "label", "excerpt").limit(max_rows).toPandas())
     if rows.empty:
         return None
