@@ -10,7 +10,8 @@ Layer specs:
   conv(in, out, k=3, pad=1)       stride-1 2-D convolution on (N, C, H, W)
   maxpool(k=2)                    non-overlapping max pooling (floor)
   upsample(size=(h, w))           nearest-neighbour resize
-  standardize(mean, sd)           fixed (x - mean) / sd, the scaler stored with a model
+  standardize(mean, sd[, limit])  fixed (x - mean) / sd, the scaler stored with a model;
+                                  held within +-limit where one is given
   flatten / reshape(shape)
   relu / leaky_relu(slope) / sigmoid / tanh
   dropout(p)                      inverted dropout, active only in training
@@ -157,6 +158,9 @@ def forward(spec: list[dict], params: dict[str, np.ndarray], x: np.ndarray, trai
             sd = np.asarray(layer["sd"], dtype=x.dtype)
             cache = sd
             x = (x - np.asarray(layer["mean"], dtype=x.dtype)) / sd
+            if "limit" in layer:
+                cache = np.where(np.abs(x) <= layer["limit"], sd, np.inf)
+                x = np.clip(x, -layer["limit"], layer["limit"])
         elif kind == "flatten":
             cache = x.shape
             x = x.reshape(x.shape[0], -1)

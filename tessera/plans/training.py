@@ -19,7 +19,7 @@ from tessera.models import nn
 from tessera.models.distributed import gradient_sums
 from tessera.models.scoring import argmax, network_column
 from tessera.models.store import load_model, save_model
-from tessera.models.training import FitOptions, FitResult, Run, default_shards, evaluate, fit, history_frame, prepare
+from tessera.models.training import FitOptions, FitResult, Run, evaluate, fit, history_frame, prepare, shard_count
 from tessera.operators.ranking import cap_per_class, random_split
 from tessera.operators.scaling import fit_scaler
 from tessera.operators.spectra import CLASSES, FEATURES, class_index
@@ -62,7 +62,7 @@ def spectra_classifier_training(spark: SparkSession, data_dir: str, seed: int =
     scaler = scaler_layer(rows.filter(F.col("split") == "train").select(
         *[F.col("x")[i].alias(f) for i, f in enumerate(FEATURES)]), FEATURES)
     spec = [scaler, *sp.SPECTRA_MLP]
-    data = prepare(rows, "specobjid", ["x", "y", "split", "cls"], default_shards(rows.count()), seed)
+    data = prepare(rows, "specobjid", ["x", "y", "split", "cls"], shard_count(rows.count()), seed)
     opts = FitOptions(epochs=epochs, batch_size=10, lr=0.001, keep="best_loss")
     [result] = fit(data, [Run(1, spec, nn.init_params(spec, seed, np.float64), opts, seed)], "x", "y", (7,))
     save_model(spark, f"{out}/model", spec, result.params, {"classes": list(CLASSES), "features": list(FEATURES)})
@@ -92,7 +92,7 @@ def learning_rate_grid(spark: SparkSession, data_dir: str, seed: int = 0, epochs
     runs = [Run(i + 1, spec, nn.init_params(spec, seed, np.float64),
                 FitOptions(epochs=epochs, batch_size=10, lr=rate, keep="best_loss"), seed)
             for i, rate in enumerate(rates)]
-    data = prepare(rows, "specobjid", ["x", "y", "split"], default_shards(rows.count()), seed)
+    data = prepare(rows, "specobjid", ["x", "y", "split"], shard_count(rows.count()), seed)
     results = fit(data, runs, "x", "y", (7,))
     data.unpersist()
     write_table(history_frame(spark, results), f"{out}/history")
@@ -147,6 +147,9 @@ HOUSING_MLP = [
     {"type": "dense", "in": 8, "out": 4}, {"type": "relu"},
     {"type": "dense", "in": 4, "out": 1},
 ]
+# Deviations from the mean beyond which a feature says no more to the network: a
+# few blocks have hundreds of times the usual occupancy.
+HOUSING_LIMIT = 10.0
 HOUSING_OPTIONS = dict(batch_size=20, lr=0.003, loss="mse", keep="best_loss")
 
 
@@ -160,8 +163,8 @@ def housing_regression_training(spark: SparkSession, data_dir: str, seed: int =
     rows = random_split(hs.complete_blocks(spark, data_dir), "block_id", 0.7, seed).select(
         "block_id", "split", _vector(hs.FEATURES).alias("x"), F.col(hs.TARGET).alias("y"), *hs.FEATURES)
     scaler = scaler_layer(rows.filter(F.col("split") == "train"), hs.FEATURES)
-    spec = [scaler, *HOUSING_MLP]
-    data = prepare(rows, "block_id", ["x", "y", "split"], default_shards(rows.count()), seed)
+    spec = [scaler | {"limit": HOUSING_LIMIT}, *HOUSING_MLP]
+    data = prepare(rows, "block_id", ["x", "y", "split"], shard_count(rows.count()), seed)
     [result] = fit(data, [Run(1, spec, nn.init_params(spec, seed, np.float64),
                               FitOptions(epochs=epochs, **HOUSING_OPTIONS), seed)], "x", "y", (8,))
     save_model(spark, f"{out}/model", spec, result.params, {"features": list(hs.FEATURES)})
@@ -196,9 +199,9 @@ def repeated_holdout(spark: SparkSession, data_dir: str, n_runs: int = 4, epochs
     runs = []
     for r in range(n_runs):
         scaler = scaler_layer(rows.filter(F.col(f"split_{r}") == "train"), hs.FEATURES)
-        spec = [scaler, *HOUSING_MLP]
+        spec = [scaler | {"limit": HOUSING_LIMIT}, *HOUSING_MLP]
         runs.append(Run(r, spec, nn.init_params(spec, r, np.float64), FitOptions(epochs=epochs, **HOUSING_OPTIONS), r))
-    data = prepare(rows, "block_id", ["x", "y", "splits"], default_shards(rows.count()), 0)
+    data = prepare(rows, "block_id", ["x", "y", "splits"], shard_count(rows.count()), 0)
     results = fit(data, runs, "x", "y", (8,), split_col="splits")
     write_table(history_frame(spark, results), f"{out}/history")
     summary = []
@@ -293,7 +296,7 @@ def digit_autoencoder_sweep(spark: SparkSession, data_dir: str, epochs: int = 15
     out = out_dir or work_dir(spark, "digit_autoencoder_sweep")
     widths = [dg.DIGIT_BYTES // (10 * i + 10) for i in range(9)]
     rows = _digit_rows(spark, data_dir)
-    data = prepare(rows, "image_id", ["pixels", "split"], default_shards(rows.count()), seed)
+    data = prepare(rows, "image_id", ["pixels", "split"], shard_count(rows.count()), seed)
     runs = [Run(k, autoencoder_spec(k), nn.init_params(autoencoder_spec(k), seed + k, np.float64),
                 FitOptions(epochs=epochs, batch_size=100, lr=0.01, loss="reconstruct", keep="last"), seed)
             for k in widths]

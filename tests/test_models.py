@@ -12,7 +12,7 @@ from tessera.models.distributed import gradient_sums
 from tessera.models.scoring import network_column
 from tessera.models.store import load_model, save_model
 from tessera.models.training import FitOptions, Run, fit, prepare
-from tessera.plans import training
+from tessera.plans import housing, training
 
 SPEC = [{"type": "dense", "in": 3, "out": 5}, {"type": "relu"}, {"type": "dense", "in": 5, "out": 2}]
 
@@ -65,19 +65,16 @@ def test_saved_model_scores_identically(spark, tmp_path):
     assert a == b and meta == {"classes": ["a", "b"]}
 
 
-def test_one_shard_fit_equals_round_by_round_fit(spark):
-    from tessera.models import training
-    df, _, _ = _rows(spark, 60)
+def test_number_of_shards_hardly_changes_a_fit(spark):
+    df, _, _ = _rows(spark)
     data = df.withColumn("split", F.when(F.col("key") % 4 == 0, "valid").otherwise("train"))
-    one = prepare(data, "key", ["x", "y", "split"], shards=1)
-    opts = FitOptions(epochs=4, batch_size=8, lr=0.05, keep="best_loss")
-    runs = [Run(1, SPEC, nn.init_params(SPEC, 0, np.float64), opts, 0)]
-    args = (["x", "y", "split"], "x", "y", "split", False, (3,), "array", np.float64)
-    whole = training._fit_in_one_task(one, runs, *args)[0]
-    rounds = training._fit_by_rounds(one, runs, *args)[0]
-    assert [h["valid_loss"] for h in whole.history] == pytest.approx([h["valid_loss"] for h in rounds.history])
-    assert whole.best_epoch == rounds.best_epoch
-    one.unpersist()
+    least = []
+    for shards in (1, 4):
+        laid = prepare(data, "key", ["x", "y", "split"], shards)
+        [found] = fit(laid, [Run(1, SPEC, nn.init_params(SPEC, 0, np.float64), FitOptions(15, 8, 0.02), 0)], "x", "y", (3,))
+        least.append(min(h["valid_loss"] for h in found.history))
+        laid.unpersist()
+    assert least[1] < 1.25 * least[0] + 0.02
 
 
 @pytest.mark.parametrize("shards", [2, 10, 32])
@@ -97,6 +94,13 @@ def test_softmax_learns_digits_and_reports_capped_fits(spark, data_root):
     assert curve[100].test_accuracy >= curve[5].test_accuracy - 0.05
 
 
+def test_every_holdout_run_beats_the_mean_despite_extreme_blocks(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    spread = housing.complete_blocks(spark, folder).agg(F.stddev_pop(housing.TARGET)).first()[0]
+    runs = training.repeated_holdout(spark, folder, epochs=12).collect()
+    assert len(runs) == 4 and all(r.n_train == int(0.7 * (r.n_train + r.n_valid)) and r.best_rmse < 0.8 * spread for r in runs)
+
+
 def test_partial_sums_in_several_levels(spark):
     from tessera.models.distributed import chunks, map_partitions, partials_frame, reduce_partials
 

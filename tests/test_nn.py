@@ -57,3 +57,9 @@ def test_fixed_params_follow_the_rule():
     p = nn.fixed_params(spec)
     assert p["1.W"][2, 3] == ((7 * 2 + 3 * 3 + 1) % 11 - 5) / 16
     assert p["2.b"][4] == ((5 * 4 + 2) % 7 - 3) / 16
+
+
+def test_standardized_values_stay_within_the_limit():
+    spec = [{"type": "standardize", "mean": [1.0, 1.0], "sd": [2.0, 2.0], "limit": 3.0}]
+    out, _, _ = nn.forward(spec, {}, np.array([[5.0, 999.0], [-999.0, 1.0]]), keep=True)
+    assert out.tolist() == [[2.0, 3.0], [-3.0, 0.0]]
