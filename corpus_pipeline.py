@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tessera.llm import jaccard, langid, leaks, packing, queries, suffixes
 from tessera.llm.common import settle
 
+#: Words of the shortest passage that may not repeat, and the fewest bytes that so
+#: many words take: one letter each, with the spaces between.
+PASSAGE_WORDS, PASSAGE_BYTES = 51, 101
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language can be told; the rest have no letters."""
@@ -27,13 +31,16 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_long_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut byte strings that occur twice out of the texts.  Characters that a cut
-    splits go as a whole."""
+    """Cut passages of ``PASSAGE_WORDS`` words that occur twice out of the texts, and,
+    for scripts without spaces, those of ``REPEATED_BYTES`` bytes.  Characters that a
+    cut splits go as a whole."""
+    words, size = PASSAGE_WORDS, queries.REPEATED_BYTES
+    short = lambda run: len(run) < size and len(run.split()) < words
     text_id, n_bytes = suffixes.text_key("text")
-    changed = suffixes.trimmed_texts(docs, "text", queries.REPEATED_BYTES).select("text_id", "n_bytes", "kept")
+    changed = suffixes.trimmed_texts(docs, "text", PASSAGE_BYTES, short).select("text_id", "n_bytes", "n_spans", "kept")
     rows = docs.select(F.struct(*docs.columns).alias("row"), text_id, n_bytes).join(changed, ["text_id", "n_bytes"], "left")
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.col("kept").isNull(), F.col("row.text")).otherwise(whole)
+    text = F.when(F.col("n_spans") > 0, whole).otherwise(F.col("row.text"))
     fresh = {"text": text, "n_chars": F.length(text).cast("long")}
     return rows.select(*[fresh.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns])
 

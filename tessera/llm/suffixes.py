@@ -19,7 +19,7 @@ that can match are sorted, next to those they can match:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -152,24 +152,28 @@ def sort_pieces(pack: pd.DataFrame, length: int) -> pd.DataFrame:
                          "low": first - start[owner], "high": end - start[owner]})
 
 
-def cut_out(body: bytes, spans: list) -> tuple[bytes, int, int]:
+def cut_out(body: bytes, spans: list, spare: Callable[[bytes], bool] | None = None) -> tuple[bytes, int, int]:
     """``body`` without ``spans`` (start, end), the number of bytes removed, and
-    the number of removed runs."""
+    the number of removed runs.  Runs that ``spare`` is true for stay."""
     gone = np.zeros(len(body) + 1, np.int64)
     for span in spans:
         gone[span["first"]] += 1
         gone[span["last"]] -= 1
     gone = np.cumsum(gone[:-1]) > 0
+    if spare:
+        for first, end in zip(*_runs_of(gone)):
+            gone[first:end] = not spare(body[first:end])
     return np.frombuffer(body, np.uint8)[~gone].tobytes(), int(gone.sum()), len(_runs_of(gone)[0])
 
 
-def trimmed_texts(df: DataFrame, text: str, length: int) -> DataFrame:
+def trimmed_texts(df: DataFrame, text: str, length: int, spare: Callable[[bytes], bool] | None = None) -> DataFrame:
     """The distinct texts of column ``text`` that lose bytes.
 
     Returns ``text_id`` and ``n_bytes`` (see :func:`text_key`), ``kept`` (the
     bytes that stay, UTF-8), ``n_removed`` and ``n_spans`` (removed runs).  Nulls
     and texts of fewer than ``length`` bytes never match.  Rows with equal texts
-    are copies of each other, so each of them counts."""
+    are copies of each other, so each of them counts.  ``spare`` is given each run
+    of repeated bytes and says whether it stays; texts can then lose nothing."""
     ship_package(df.sparkSession)
     texts = df.filter(F.col(text).isNotNull()).select(*text_key(text), F.col(text).alias("text")).filter(F.col("n_bytes") >= length)
 
@@ -212,7 +216,7 @@ def trimmed_texts(df: DataFrame, text: str, length: int) -> DataFrame:
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def trim(body: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([cut_out(b, s) for b, s in zip(body, spans)], columns=["kept", "n_removed", "n_spans"])
+        return pd.DataFrame([cut_out(b, s, spare) for b, s in zip(body, spans)], columns=["kept", "n_removed", "n_spans"])
 
     return bodies.join(spans, key).select(*key, trim("body", "spans").alias("trimmed")).select(*key, "trimmed.*")
 
