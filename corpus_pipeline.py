@@ -11,15 +11,20 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tessera.llm import jaccard, langid, leaks, packing, queries, suffixes
 from tessera.llm.common import settle
 
+#: Least probability of a document's language: more than all others together.
+LEAST_SCORE = 0.5
 #: Words of the shortest passage that may not repeat, and the fewest bytes that so
 #: many words take: one letter each, with the spaces between.
 PASSAGE_WORDS, PASSAGE_BYTES = 51, 101
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; the rest have no letters."""
+    """Keep documents whose language the network tells with ``LEAST_SCORE``.  Where
+    no labelled text can teach it, keep all that have letters."""
     net = langid.train(docs, "text", "lang")
-    return docs.filter(langid.predict(docs, "text", net)["label"] != langid.UNDETERMINED)
+    if net is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return docs.filter(langid.predict(docs, "text", net)["score"] >= LEAST_SCORE)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,3 +27,20 @@ def test_repeated_passages_of_over_50_words_are_cut(spark):
     for (key, text, _), shared in zip(rows, [letters, letters, passage, passage, short, short]):
         assert out[key].text == (text if shared == short else text.replace(f" {shared} ", ""))
         assert out[key].n_chars == len(out[key].text)
+
+
+def test_language_stage_drops_what_the_network_cannot_tell(spark):
+    rng = random.Random(4)
+    tongues = {"aa": ["the", "and", "with", "thing"], "bb": ["dër", "ünd", "schön", "nicht"], "cc": ["qué", "niño", "para", "los"]}
+    rows = [(k, " ".join(rng.choices(tongues[name], k=80)), name) for k, name in enumerate(list(tongues) * 60)]
+    # a third of the text in each language
+    mixed = "".join(" ".join(rng.choices(words, k=400))[:1024].ljust(1024) for words in tongues.values())
+    rows += [(1000, mixed, None), (1001, "12 %%", None), (1002, None, None)]
+    kept = corpus_pipeline.known_language(spark, documents(spark, rows), "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(180))
+
+
+def test_language_stage_keeps_texts_when_no_label_is_known(spark):
+    rows = [(1, "some words", None), (2, "12 %%", "aa"), (3, None, "aa"), (4, "été", None)]
+    kept = corpus_pipeline.known_language(spark, documents(spark, rows), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
