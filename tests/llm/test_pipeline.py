@@ -44,3 +44,17 @@ def test_language_stage_keeps_texts_when_no_label_is_known(spark):
     rows = [(1, "some words", None), (2, "12 %%", "aa"), (3, None, "aa"), (4, "été", None)]
     kept = corpus_pipeline.known_language(spark, documents(spark, rows), "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    rng = random.Random(7)
+    one, two, three, other = (" ".join(rng.choices(WORDS, k=200)) for _ in range(4))
+    rows = [(None, one + " a"), (None, one + " b"), (5, one), (7, two), (7, two + " c"), (7, other), (8, two), (8, two),
+            (None, three), (None, three + " d"), (9, None), (9, None), (None, None), (10, "")]
+    kept = corpus_pipeline.one_of_each_group(spark, documents(spark, [(k, t, "xx") for k, t in rows]), "").collect()
+    texts = sorted(((r.doc_id, r.text) for r in kept), key=str)
+    assert len(texts) == 7
+    assert [(k, t) for k, t in texts if t and t.startswith(one)] == [(5, one)]
+    assert [k for k, t in texts if t and t.startswith(two)] == [7]
+    assert [k for k, t in texts if t and t.startswith(three)] == [None]
+    assert {(7, other), (9, None), (None, None), (10, "")} <= set(texts)
