@@ -24,6 +24,10 @@ from tessera.session import ship_package
 #: How byte-level BPE vocabularies of this family cut text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Tokens of these vocabularies that stand beside the merges: wherever a text holds
+#: one, it has this single id.
+ADDED = {"<|endoftext|>": 50256}
+
 _ENCODERS: dict[int, object] = {}
 
 
@@ -34,7 +38,7 @@ def _encoder(ranks: bytes):
     key = hash(ranks)
     if key not in _ENCODERS:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        _ENCODERS[key] = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+        _ENCODERS[key] = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=ADDED)
     return _ENCODERS[key]
 
 
@@ -43,19 +47,19 @@ def token_pieces(df: DataFrame, key: str, text: str, rank_file: str, end_id: int
     pieces of at most ``size``.
 
     Returns ``key``, ``start`` (ids before the piece), ``length``, ``doc_tokens``
-    and ``ids``, unsigned 32-bit little-endian.  Special tokens written out in a
-    text are ordinary text.  ``rank_file`` is read on the driver."""
+    and ``ids``, unsigned 32-bit little-endian.  ``ADDED`` tokens in a text get their
+    own ids.  ``rank_file`` is read on the driver."""
     ship_package(df.sparkSession)
     with open(rank_file, "rb") as file:
         ranks = df.sparkSession.sparkContext.broadcast(file.read())
     kind = df.schema[key].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _encoder(ranks.value).encode_ordinary
+        encoder = _encoder(ranks.value)
         for batch in batches:
             rows = []
             for name, body in zip(batch["piece_key"].astype(object), batch["piece_text"]):
-                ids = np.array([*encode(body or ""), end_id], "<u4")
+                ids = np.array([*encoder.encode(body or "", allowed_special="all"), end_id], "<u4")
                 rows += [(None if pd.isna(name) else name, at, min(size, len(ids) - at), len(ids), ids[at:at + size].tobytes())
                          for at in range(0, len(ids), size)]
             yield pd.DataFrame(rows, columns=["piece_key", "start", "length", "doc_tokens", "ids"]).astype({"piece_key": object})

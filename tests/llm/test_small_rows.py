@@ -124,9 +124,8 @@ def test_token_pieces_agree_with_the_reference_tokenizer_and_fill_sequences(spar
 
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     rng = random.Random(2)
-    texts = [None, "", " ", "I'm  here\n\n ok", "<|endoftext|>", "naïve 日本語 🙂\x00\x85", "a" * 5000, *[prose(rng, rng.randrange(1, 400)) for _ in range(60)]]
+    texts = [None, "", " ", "I'm  here\n\n ok", "<|endoftext|>", "one <|endoftext|>\n<|endoftext|>two <|endoftext", "naïve 日本語 🙂\x00\x85", "a" * 5000, *[prose(rng, rng.randrange(1, 400)) for _ in range(60)]]
     df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)] + [(None, "x")], "doc_id long, text string")
     got = packing.pack_documents(df, "doc_id", "text", os.path.join(folder, "byte_bpe_50k.tiktoken"), 1, 128).toPandas()
     for k, text in enumerate(texts):
