@@ -4,7 +4,8 @@ By the q-gram lemma, a passage of m characters that holds an item with at most k
 edits shares at least m + 1 - q (k + 1) of the item's q-grams with it, on
 neighbouring diagonals (text place minus item place).  Shared q-grams are counted
 in overlapping bands of diagonals; bands that reach the bound are verified by a
-banded alignment.
+banded alignment.  Items too short for that are looked for word by word, without
+edits.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tessera.llm.hashing import byte_batches, mix, words_at
+from tessera.llm.hashing import RangeHash, byte_batches, mix, words_at
 from tessera.session import ship_package
 
 #: Length of the q-grams in bytes, edits allowed for each byte of an item, and
-#: the length below which an item says too little to call a match a leak.
+#: the length below which an item has to be matched without edits.
 Q, EDIT_SHARE, MIN_ITEM_BYTES = 12, 0.05, 40
 #: Benchmark text sent to the executors at once.
 SENT_BYTES = 16 << 20
@@ -29,6 +30,7 @@ _FILTER_BITS = 22
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[9:14] = 32
+_IN_WORD = np.array([k >= 128 or chr(k).isalnum() for k in range(256)])
 
 
 def folded(text: bytes | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,16 +123,51 @@ class ItemIndex:
         return [[(self.ids[item], *found) for item, found in sorted(one.items())] for one in out]
 
 
+class ShortItems:
+    """Folded items that are found only as they are, between word boundaries."""
+
+    def __init__(self, ids: list, texts: list[np.ndarray]):
+        self.by_size: dict[int, dict[int, list]] = {}
+        for name, text in zip(ids, texts):
+            hashed = int(RangeHash(text).of(np.array([0]), np.array([len(text)]))[0])
+            self.by_size.setdefault(len(text), {}).setdefault(hashed, []).append(name)
+
+    def search(self, texts: list[bytes]) -> list[list[tuple]]:
+        """For each text its items where they first occur: (id, 0, first byte, byte after)."""
+        out: list[list[tuple]] = [[] for _ in texts]
+        if not self.by_size:
+            return out
+        parts = [folded(t + b"\0") for t in texts]  # zeros keep items within one text
+        ends = np.cumsum([len(p[0]) for p in parts])
+        data, place = (np.concatenate(column) for column in zip(*parts))
+        hashes, inside = RangeHash(data), _IN_WORD[data]
+        edge = np.append(True, ~(inside[1:] & inside[:-1]))
+        starts = np.flatnonzero(edge)
+        for size, items in self.by_size.items():
+            first = starts[starts + size < len(data)]
+            first = first[edge[first + size]]
+            found = hashes.of(first, first + size)
+            held = np.isin(found, np.array(list(items), np.uint64))
+            first, found = first[held], found[held]
+            text_of = np.searchsorted(ends, first, "right")
+            _, once = np.unique(np.stack([text_of.astype(np.uint64), found]), axis=1, return_index=True)
+            for k in once:
+                span = int(place[first[k]]), int(place[first[k] + size - 1]) + 1
+                out[text_of[k]] += [(name, 0, *span) for name in items[int(found[k])]]
+        return out
+
+
 def leaks_in(df: DataFrame, text: str, benchmark: DataFrame, item_id: str, item_text: str) -> Column:
     """An array of the benchmark items found in column ``text`` of ``df``: structs of
     ``item``, ``edits``, and the bytes from ``first`` up to ``last`` that hold it.
 
-    Null and empty texts hold none; items that are null or shorter than
-    ``MIN_ITEM_BYTES`` are never looked for.  A large benchmark is sent to the
+    Null and empty texts hold none; items that are null or have no letter or digit
+    are never looked for.  Those shorter than ``MIN_ITEM_BYTES`` match whole words
+    only, without edits.  A large benchmark is sent to the
     executors in parts of about ``SENT_BYTES``."""
     ship_package(df.sparkSession)
     kind = benchmark.schema[item_id].dataType.simpleString()
-    items = benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).filter(F.octet_length("text") >= MIN_ITEM_BYTES)
+    items = benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).filter(F.octet_length("text") > 0)
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-total // SENT_BYTES)
     schema = f"array<struct<item: {kind}, edits: int, first: int, last: int>>"
@@ -138,19 +175,21 @@ def leaks_in(df: DataFrame, text: str, benchmark: DataFrame, item_id: str, item_
     for k in range(parts):
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == k).distinct().collect()
         held = [(r.id, folded(r.text.encode())[0]) for r in rows]
-        held = [(i, t) for i, t in held if len(t) >= MIN_ITEM_BYTES]
-        found = F.concat(found, _search(df, [i for i, _ in held], [t for _, t in held], schema)(F.col(text)))
+        long = [(i, t) for i, t in held if len(t) >= MIN_ITEM_BYTES]
+        short = [(i, np.frombuffer(t.tobytes().strip(b" "), np.uint8)) for i, t in held if len(t) < MIN_ITEM_BYTES and _IN_WORD[t].any()]
+        found = F.concat(found, _search(df, long, short, schema)(F.col(text)))
     return found
 
 
-def _search(df: DataFrame, ids: list, texts: list[np.ndarray], schema: str):
-    sent = df.sparkSession.sparkContext.broadcast((ids, texts))
+def _search(df: DataFrame, long: list[tuple], short: list[tuple], schema: str):
+    sent = df.sparkSession.sparkContext.broadcast([([i for i, _ in held], [t for _, t in held]) for held in (long, short)])
 
     @F.pandas_udf(schema)
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index = ItemIndex(*sent.value)
+        index, words = ItemIndex(*sent.value[0]), ShortItems(*sent.value[1])
         for batch in batches:
-            yield pd.Series([[dict(zip(("item", "edits", "first", "last"), hit)) for hit in hits]
-                             for _, bodies in byte_batches(batch) for hits in index.search(bodies)], dtype=object)
+            yield pd.Series([[dict(zip(("item", "edits", "first", "last"), hit)) for hit in [*edited, *exact]]
+                             for _, bodies in byte_batches(batch)
+                             for edited, exact in zip(index.search(bodies), words.search(bodies))], dtype=object)
 
     return search

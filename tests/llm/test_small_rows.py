@@ -261,6 +261,16 @@ def test_leaks_match_alignment_with_every_item(spark):
     assert df.select(leaks.leaks_in(df, "text", benchmark.limit(0), "item_id", "text").alias("hits")).filter("size(hits) > 0").count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = ["Who wrote  it?", "two", "Who wrote it?", "?!", " ", None, "é", "x" * 39, "y" * 40]
+    texts = {"So: who\nWROTE it? Two.": {0: (4, 17), 1: (18, 21), 2: (4, 17)}, "who wrote items, twofold, lé, atwo": {}, "two": {1: (0, 3)}, "?! é": {6: (3, 5)},
+             "ends in who wrote": {}, " it?": {}, "x" * 40: {}, "-" + "x" * 39: {7: (1, 40)}, "y" * 40: {8: (0, 40)}, "": {}}
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    df = spark.createDataFrame([(t,) for t in [*texts, None]], "text string").coalesce(1)
+    for text, hits in df.select("text", leaks.leaks_in(df, "text", benchmark, "item_id", "text").alias("hits")).collect():
+        assert {h.item: (h.first, h.last) for h in hits} == texts.get(text, {}) and all(h.edits == 0 for h in hits)
+
+
 def test_licenses_are_read_and_inherited(spark):
     mit, gpl = "Released under the MIT License.", "This work is licensed under the GNU General Public License, version 3."
     rows = [("LICENSE", "All of it.\n" + mit), ("a/x", "code"), ("a/b/COPYING", gpl), ("a/b/c/y", "code"), ("a/b/z", "// " + mit.upper() + "\ncode"),
