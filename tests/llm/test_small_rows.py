@@ -284,3 +284,27 @@ def test_licenses_are_read_and_inherited(spark):
     alone = spark.createDataFrame([("a/b", "code")], "path string, text string")
     assert licenses.label_files(alone, "path", "text").first().license is None
     assert licenses.label_files(alone.limit(0), "path", "text").count() == 0
+
+
+def test_standard_headers_titles_and_tags_name_their_license():
+    vectors = licenses.NoticeVectors(licenses.NOTICES)
+    gnu = """ * This {} is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {} as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version.
+"""
+    around = "int main(void) { return 0; }\n" * 30
+    named = {gnu.format("program", "General Public License", 3): "GPL-3.0-or-later",
+             gnu.format("program", "General Public License", 2): "GPL-2.0-or-later",
+             gnu.format("library", "Lesser General Public License", 2.1): "LGPL-2.1-or-later",
+             "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n": "GPL-3.0-only",
+             "The MIT License (MIT)\n\nCopyright (c) 2020 Somebody": "MIT",
+             "# SPDX-License-Identifier: BSD-2-Clause\n": "BSD-2-Clause",
+             "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */": "(GPL-2.0-only WITH Linux-syscall-note) OR MIT",
+             "<!--SPDX-License-Identifier: ISC-->": "ISC",
+             "It began long ago. Released under\n// the MIT License. Nothing else is known of it.": "MIT"}
+    for text, name in named.items():
+        for whole in (text, around + text + around):
+            assert vectors.closest(whole, licenses.LEAST) == (name, 1.0)
+    for text in ("", "...", around, "a license to write about the public and its general works", "license " * 500, "mit " * 9, "Er kam mit der Bahn, mit dem Rad und mit uns."):
+        assert vectors.closest(text, licenses.LEAST) is None
