@@ -5,7 +5,7 @@ threshold.  The join works in three steps:
 
 1. Every set is put into several global orders of all n-grams.  Two sets that
    reach the threshold begin with the same few n-grams in at least one order,
-   but for a chance below ``MISS``; passages that many documents share don't
+   but for a chance near ``MISS``, higher for sets of a few n-grams; passages that many documents share don't
    make such beginnings equal.
 2. Sets joined by chains of equal beginnings form blocks.  Each set travels to
    its block once; large blocks are cut into tiles in which any two sets meet.
