@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tessera.llm import embeddings, jaccard, langid, leaks, packing, sharding, suffixes, urls, warc
+from tessera.llm import bpe, embeddings, importance, infill, jaccard, langid, leaks, packing, sharding, suffixes, urls, warc
 
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
              ("block", "net", "/es/"), ("block", "net", "/fr/")]
@@ -25,6 +25,11 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def tokenizer_file() -> str:
+    """The tokenizer's vocabulary in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The verdict of the URL rules on every page."""
     pages = _table(spark, sf_dir, "pages").select("page_id", "url")
@@ -93,3 +98,24 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (documents.select("doc_id", F.explode(hits).alias("hit"))
             .select("doc_id", F.col("hit.item").alias("item_id"), "hit.edits", F.col("hit.first").alias("first_byte"),
                     F.col("hit.last").alias("end_byte")))
+
+
+def infilling_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and the text as restored."""
+    samples = infill.rearrange(_table(spark, sf_dir, "documents"), "doc_id", "text")
+    digest = lambda text: F.sha2(F.encode(text, "UTF-8"), 256)
+    return samples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest("output").alias("output_sha256"),
+                          digest(infill.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A draw of a quarter of the documents, likelier the more they resemble the benchmark."""
+    return importance.resample(_table(spark, sf_dir, "documents"), "doc_id", "text", _table(spark, sf_dir, "benchmark"), "text")
+
+
+def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's token ids, and the text that they decode to."""
+    codec = bpe.Codec(spark, tokenizer_file())
+    ids = _table(spark, sf_dir, "documents").select("doc_id", codec.encode(F.coalesce("text", F.lit(""))).alias("ids"))
+    return ids.select("doc_id", bpe.token_count("ids").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                      F.sha2(F.encode(codec.decode("ids"), "UTF-8"), 256).alias("decoded_sha256"))
