@@ -1,11 +1,12 @@
-"""Removal of long byte strings that occur more than once in a corpus.
+"""Removal of long strings that occur more than once in a corpus.
 
-A byte goes when a string of ``length`` bytes that covers it also starts anywhere
+A string is a number of bytes, or of words.  A byte or word goes when a string of
+``length`` of them that covers it also starts anywhere
 else, in the same text or another.  Finding such strings takes a sort of the
 suffixes at all places; this module shares the sort out so that only suffixes
 that can match are sorted, next to those they can match:
 
-1. Each string of ``length`` bytes is filed under the smallest hash of the short
+1. Each string of ``length`` is filed under the smallest hash of the short
    strings within it, its anchor.  Equal strings have equal anchors, and
    neighbouring strings mostly share one, so a run of them travels as one short
    piece of text.  Pieces whose anchor occurs nowhere else are done with.
@@ -19,7 +20,7 @@ that can match are sorted, next to those they can match:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,48 @@ CHUNK = 1 << 20
 SHALLOW = 16
 #: Pieces in a slice of a large group, and in a pack of small tiles.
 SLICE_PIECES, PACK_PIECES = 128, 1000
+#: Bytes or words of a text whose runs are merged by themselves first.
+SPAN_BLOCK = 1 << 16
+
+_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+
+
+def word_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of UTF-8 ``data`` start and end.  Words are runs without white
+    space; kana and ideographs, written without spaces, are each a word."""
+    space, alone = _SPACE[data], (data >= 0xE3) & (data <= 0xE9)
+    begins = alone.copy()
+    begins[:1] = True
+    begins[1:] |= space[:-1]
+    begins[3:] |= alone[:-3]
+    start = np.flatnonzero(begins & ~space)
+    stops = np.append(np.flatnonzero(begins | space), len(data))
+    return start, stops[np.searchsorted(stops, start, "right")]
+
+
+class Bytes:
+    """Strings measured in bytes."""
+    width = 1
+
+    @staticmethod
+    def units(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray, None, None]:
+        return np.frombuffer(b"".join(bodies), np.uint8), np.array([len(b) for b in bodies]), None, None
+
+
+class Words:
+    """Strings measured in words, each taken as a hash of its bytes."""
+    width = 8
+
+    @staticmethod
+    def units(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All words one after the other, their number in each body, and the bytes of its
+        body where each starts and ends."""
+        data = np.frombuffer(b"\n".join(bodies) + b"\n", np.uint8)
+        start, end = word_places(data)
+        text_ends = np.cumsum([len(b) + 1 for b in bodies])
+        counts = np.diff(np.searchsorted(start, text_ends), prepend=0)
+        base = np.repeat(np.append(0, text_ends[:-1]), counts)
+        return RangeHash(data).of(start, end), counts, start - base, end - base
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -48,12 +91,12 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring places whose strings of ``length`` bytes hold the same
+    """Runs of neighbouring places whose strings of ``length`` units hold the same
     anchor at the same place.
 
-    ``data`` holds texts one after the other and ``ends`` where each ends; strings
-    never reach over an end.  Returns for each run its first place, the number of
-    places, the anchor, and a hash of all bytes that its strings cover."""
+    ``data`` holds the units of texts one after the other and ``ends`` where each text ends;
+    strings never reach over an end.  Returns for each run its first place, the number of
+    places, the anchor, and a hash of all units that its strings cover."""
     gram = max(1, length // 4)
     width, found = length - gram + 1, []
     end_of = np.repeat(ends, np.diff(ends, prepend=0))
@@ -132,16 +175,15 @@ def _runs_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
-def sort_pieces(pack: pd.DataFrame, length: int) -> pd.DataFrame:
+def sort_pieces(pack: pd.DataFrame, length: int, kind: type[Bytes] | type[Words]) -> pd.DataFrame:
     """For each piece of text in the tiles of ``pack``, the runs of places whose
     strings occur in another piece of the tile."""
-    bodies, counts = pack["body"].tolist(), pack["places"].to_numpy()
-    sizes = np.array([len(b) for b in bodies])
-    base = np.cumsum(sizes) - sizes
+    data, sizes, _, _ = kind.units(pack["body"].tolist())
+    counts, base = sizes - length + 1, np.cumsum(sizes) - sizes
     tile = pack.groupby(["anchor", "tile_a", "tile_b"], sort=False).ngroup().to_numpy()
-    piece = np.repeat(np.arange(len(bodies)), counts)
+    piece = np.repeat(np.arange(len(pack)), counts)
     within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    found = repeated_places(np.frombuffer(b"".join(bodies), np.uint8), base[piece] + within, tile[piece], length)
+    found = repeated_places(data.view(np.uint8), (base[piece] + within) * kind.width, tile[piece], length * kind.width)
     # a gap between pieces keeps their runs apart
     flags = np.zeros(counts.sum() + len(counts), bool)
     flags[np.arange(len(found)) + piece] = found
@@ -152,72 +194,94 @@ def sort_pieces(pack: pd.DataFrame, length: int) -> pd.DataFrame:
                          "low": first - start[owner], "high": end - start[owner]})
 
 
-def cut_out(body: bytes, spans: list, spare: Callable[[bytes], bool] | None = None) -> tuple[bytes, int, int]:
-    """``body`` without ``spans`` (start, end), the number of bytes removed, and
-    the number of removed runs.  Runs that ``spare`` is true for stay."""
-    gone = np.zeros(len(body) + 1, np.int64)
-    for span in spans:
-        gone[span["first"]] += 1
-        gone[span["last"]] -= 1
-    gone = np.cumsum(gone[:-1]) > 0
-    if spare:
-        for first, end in zip(*_runs_of(gone)):
-            gone[first:end] = not spare(body[first:end])
-    return np.frombuffer(body, np.uint8)[~gone].tobytes(), int(gone.sum()), len(_runs_of(gone)[0])
+def merged_spans(spans: list) -> list[dict]:
+    """The same places (``first`` up to ``last``) in as few spans as possible."""
+    out: list[dict] = []
+    for first, last in sorted((s["first"], s["last"]) for s in spans):
+        if out and first <= out[-1]["last"]:
+            out[-1]["last"] = max(last, out[-1]["last"])
+        else:
+            out.append({"first": first, "last": last})
+    return out
+
 
+def cut_out(body: bytes, spans: list, kind: type[Bytes] | type[Words]) -> tuple[bytes, int, int]:
+    """``body`` without the units in ``spans``, the number of bytes removed, and the
+    number of removed runs.  The white space after removed words goes with them."""
+    runs = [(s["first"], s["last"]) for s in merged_spans(spans)]
+    if kind is Words:
+        start, _ = word_places(np.frombuffer(body, np.uint8))
+        start = np.append(start, len(body))
+        runs = [(start[first], start[last]) for first, last in runs]
+    edges = [0, *(edge for run in runs for edge in run), len(body)]
+    rest = b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2]))
+    return rest, len(body) - len(rest), len(runs)
 
-def trimmed_texts(df: DataFrame, text: str, length: int, spare: Callable[[bytes], bool] | None = None) -> DataFrame:
-    """The distinct texts of column ``text`` that lose bytes.
+
+def trimmed_texts(df: DataFrame, text: str, length: int, kind: type[Bytes] | type[Words] = Bytes) -> DataFrame:
+    """The distinct texts of column ``text`` that lose something: every string of
+    ``length`` bytes or words, by ``kind``, that occurs twice.
 
     Returns ``text_id`` and ``n_bytes`` (see :func:`text_key`), ``kept`` (the
-    bytes that stay, UTF-8), ``n_removed`` and ``n_spans`` (removed runs).  Nulls
-    and texts of fewer than ``length`` bytes never match.  Rows with equal texts
-    are copies of each other, so each of them counts.  ``spare`` is given each run
-    of repeated bytes and says whether it stays; texts can then lose nothing."""
+    bytes that stay, UTF-8), ``n_removed`` (bytes) and ``n_spans`` (removed runs).  Nulls
+    and texts of fewer than ``length`` units never match.  Rows with equal texts
+    are copies of each other, so each of them counts."""
     ship_package(df.sparkSession)
+    key = ["text_id", "n_bytes"]
     texts = df.filter(F.col(text).isNotNull()).select(*text_key(text), F.col(text).alias("text")).filter(F.col("n_bytes") >= length)
+    where = ["at", "size"] if kind is Words else []  # bytes of a run; for bytes, the run says so itself
+    at, size = (F.col("at"), F.col("size")) if where else (F.col("first"), F.col("places") + (length - 1))
 
     def find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, bodies in byte_batches(batch["text"]):
-                ends = np.cumsum([len(b) for b in bodies])
-                starts, counts, anchor, digest = anchored_runs(np.frombuffer(b"".join(bodies), np.uint8), ends, length)
+                data, counts, start, end = kind.units(bodies)
+                ends = np.cumsum(counts)
+                starts, places, anchor, digest = anchored_runs(data, ends, length)
                 owner = np.searchsorted(ends, starts, "right")
                 rows = batch.iloc[first + owner]
-                yield pd.DataFrame({
+                found = pd.DataFrame({
                     "text_id": rows["text_id"].to_numpy(), "n_bytes": rows["n_bytes"].to_numpy(),
-                    "first": starts - np.append(0, ends)[owner], "places": counts,
+                    "first": starts - np.append(0, ends)[owner], "places": places,
                     "anchor": anchor.view(np.int64), "digest": digest.view(np.int64)})
+                if where:
+                    found["at"], found["size"] = start[starts], end[starts + places + length - 2] - start[starts]
+                yield found
 
-    runs = settle(texts.mapInPandas(find_runs, "text_id long, n_bytes long, first int, places int, anchor long, digest long"), "anchored-runs")
-    # written before the join, so that the runs of a frequent anchor can be split over tasks
+    columns = ["text_id long", "n_bytes long", "first int", "places int", "anchor long", "digest long", *(f"{c} int" for c in where)]
+    runs = settle(texts.mapInPandas(find_runs, ", ".join(columns)), "anchored-runs")
+    # written before they are joined, so that the rows of a frequent anchor can be split over tasks
     again = settle(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("anchor"), "repeated-anchors")
     shared = settle(runs.join(again, "anchor", "left_semi"), "shared-runs")
 
-    key = ["text_id", "n_bytes"]
     bodies = settle(texts.dropDuplicates(key).join(shared.select(key).distinct(), key, "left_semi")
                     .select(*key, F.encode("text", "UTF-8").alias("body")), "shared-texts")
     pieces = settle(shared.groupBy("anchor", "digest")
-                    .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(*key, "first", "places")).alias("at"))
-                    .select("anchor", "digest", "copies", "at.*"), "pieces")
-    mixed = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("anchor")
-    cut = F.substring(F.col("body"), F.col("first") + 1, F.col("places") + length - 1)
+                    .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(*key, "first", "places", *where)).alias("one"))
+                    .select("anchor", "digest", "copies", "one.*"), "pieces")
+    mixed = settle(pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("anchor"), "mixed-anchors")
     compared = settle(pieces.join(mixed, "anchor", "left_semi").join(bodies, key)
-                      .select("anchor", "digest", "places", cut.alias("body")), "compared-pieces")
+                      .select("anchor", "digest", F.substring(F.col("body"), at + 1, size).alias("body")), "compared-pieces")
 
     tiles = pair_tiles(compared, "anchor", F.col("digest"), SLICE_PIECES)
     matched = (packed(tiles, ["anchor", "tile_a", "tile_b"], compared.count(), PACK_PIECES)
-               .applyInPandas(lambda pack: sort_pieces(pack, length), "anchor long, digest long, low int, high int"))
+               .applyInPandas(lambda pack: sort_pieces(pack, length, kind), "anchor long, digest long, low int, high int"))
     copied = pieces.filter("copies > 1").select("anchor", "digest", F.lit(0).alias("low"), F.col("places").alias("high"))
-    spans = (shared.distinct().join(matched.union(copied).distinct(), ["anchor", "digest"])
-             .groupBy(*key).agg(F.collect_set(F.struct(
-                 (F.col("first") + F.col("low")).alias("first"),
-                 (F.col("first") + F.col("high") + (length - 1)).alias("last"))).alias("spans")))
+
+    @F.pandas_udf("array<struct<first: int, last: int>>")
+    def merge(spans: pd.Series) -> pd.Series:
+        return spans.map(merged_spans)
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def trim(body: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([cut_out(b, s, spare) for b, s in zip(body, spans)], columns=["kept", "n_removed", "n_spans"])
-
+        return pd.DataFrame([cut_out(b, s, kind) for b, s in zip(body, spans)], columns=["kept", "n_removed", "n_spans"])
+
+    # merged block by block first: a text can have a run at each of its bytes
+    spans = (shared.distinct().join(settle(matched.union(copied).distinct(), "repeated-places"), ["anchor", "digest"])
+             .select(*key, F.struct((F.col("first") + F.col("low")).alias("first"),
+                                    (F.col("first") + F.col("high") + (length - 1)).alias("last")).alias("span"))
+             .groupBy(*key, F.floor(F.col("span.first") / SPAN_BLOCK)).agg(merge(F.collect_set("span")).alias("spans"))
+             .groupBy(*key).agg(F.flatten(F.collect_list("spans")).alias("spans")))
     return bodies.join(spans, key).select(*key, trim("body", "spans").alias("trimmed")).select(*key, "trimmed.*")
 
 

@@ -20,12 +20,11 @@ def test_repeated_passages_of_over_50_words_are_cut(spark):
     rng = random.Random(1)
     prose = lambda n: " ".join(rng.choices(WORDS, k=n))
     letters, passage, short = " ".join(rng.choices("abcdefgh", k=51)), prose(51), prose(40)
-    assert len(letters) == 101 and len(passage) < 400 and len(short) > 101
     rows = [(3 * i + k, f"{prose(90)} <{k}{i} {shared} {i}{k}> {prose(90)}", "xx")
             for k, shared in enumerate((letters, passage, short)) for i in range(2)]
     out = {r.doc_id: r for r in corpus_pipeline.without_long_repeats(spark, documents(spark, rows), "").collect()}
     for (key, text, _), shared in zip(rows, [letters, letters, passage, passage, short, short]):
-        assert out[key].text == (text if shared == short else text.replace(f" {shared} ", ""))
+        assert out[key].text == (text if shared == short else text.replace(f"{shared} ", ""))
         assert out[key].n_chars == len(out[key].text)
 
 
@@ -58,3 +57,12 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
     assert [k for k, t in texts if t and t.startswith(two)] == [7]
     assert [k for k, t in texts if t and t.startswith(three)] == [None]
     assert {(7, other), (9, None), (None, None), (10, "")} <= set(texts)
+
+
+def test_short_passages_side_by_side_stay(spark):
+    rng = random.Random(2)
+    prose = lambda n: " ".join(rng.choices(WORDS, k=n))
+    one, two = prose(30), prose(30)
+    rows = [(1, f"{prose(90)} {one} {two} {prose(90)}", "xx"), (2, f"{prose(60)} {one} {prose(60)}", "xx"), (3, f"{prose(60)} {two} {prose(60)}", "xx")]
+    out = {r.doc_id: r.text for r in corpus_pipeline.without_long_repeats(spark, documents(spark, rows), "").collect()}
+    assert out == {k: t for k, t, _ in rows}

@@ -196,6 +196,44 @@ def test_repeated_strings_match_all_windows(spark, length):
     assert suffixes.trimmed_texts(df.limit(0), "text", length).count() == 0
 
 
+def test_repeated_words_match_all_windows(spark):
+    rng = random.Random(12)
+    passage = rng.choices(WORDS, k=40)
+    gaps = [" ", "\n", "  ", "\t \r\n"]
+    texts = [None, "", " \n", "short", "x " * 90, "日本語の文" * 5, "und 日本語の文日本語の文! ", " ".join(passage), " ".join(passage)]
+    for k in range(200):
+        at = rng.randrange(30)
+        words = rng.choices(WORDS, k=rng.randrange(20)) + passage[at:at + rng.randrange(15)] + [str(k)] + rng.choices(WORDS, k=rng.randrange(20))
+        texts.append("".join(w + rng.choice(gaps) for w in words))
+    word = re.compile("[\u3000-\u9fff]|[^\\x20\\x09-\\x0D\u3000-\u9fff]+")
+    cut = [(t or "", list(word.finditer(t or ""))) for t in texts]
+    times = {}
+    for _, words in cut:
+        for i in range(len(words) - 7):
+            run = tuple(w[0] for w in words[i:i + 8])
+            times[run] = times.get(run, 0) + 1
+    expected = set()
+    for text, words in cut:
+        gone = bytearray(len(words) + 1)
+        for i in range(len(words) - 7):
+            if times[tuple(w[0] for w in words[i:i + 8])] > 1:
+                gone[i:i + 8] = b"\1" * 8
+        starts = [w.start() for w in words] + [len(text)]
+        kept = text[:starts[0]] + "".join(text[a:b] for a, b, g in zip(starts, starts[1:], gone) if not g)
+        if any(gone):
+            expected.add((len(text.encode()), kept, len(text.encode()) - len(kept.encode()), len(re.findall(b"\1+", bytes(gone)))))
+    df = spark.createDataFrame([(t,) for t in texts], "text string").repartition(7)
+    found = suffixes.trimmed_texts(df, "text", 8, suffixes.Words).collect()
+    assert {(r.n_bytes, bytes(r.kept).decode(), r.n_removed, r.n_spans) for r in found} == expected and len(expected) > 50
+
+
+def test_a_long_text_of_one_character_goes_as_one_run(spark):
+    text = "=" * 1_000_000
+    df = spark.createDataFrame([(text,), ("other " * 100 + "end",)], "text string")
+    found = {r.n_bytes: (bytes(r.kept), r.n_removed, r.n_spans) for r in suffixes.trimmed_texts(df, "text", 400).collect()}
+    assert found == {1_000_000: (b"", 1_000_000, 1), 603: (b"end", 600, 1)}
+
+
 def test_language_is_told_on_held_out_texts(spark):
     rng = random.Random(4)
     tongues = {"aa": ["the", "and", "with", "thing"], "bb": ["dër", "ünd", "schön", "nicht"], "cc": ["qué", "niño", "para", "los"]}
