@@ -13,9 +13,8 @@ from tessera.llm.common import settle
 
 #: Least probability of a document's language: more than all others together.
 LEAST_SCORE = 0.5
-#: Words of the shortest passage that may not repeat, and the fewest bytes that so
-#: many words take: one letter each, with the spaces between.
-PASSAGE_WORDS, PASSAGE_BYTES = 51, 101
+#: Words of the shortest passage that may not repeat.
+PASSAGE_WORDS = 51
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,16 +38,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_long_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of ``PASSAGE_WORDS`` words that occur twice out of the texts, and,
-    for scripts without spaces, those of ``REPEATED_BYTES`` bytes.  Characters that a
-    cut splits go as a whole."""
-    words, size = PASSAGE_WORDS, queries.REPEATED_BYTES
-    short = lambda run: len(run) < size and len(run.split()) < words
+    """Cut passages of ``PASSAGE_WORDS`` words that occur twice out of the texts.  Shorter
+    ones stay, also where several stand side by side.  Null texts stay null."""
     text_id, n_bytes = suffixes.text_key("text")
-    changed = suffixes.trimmed_texts(docs, "text", PASSAGE_BYTES, short).select("text_id", "n_bytes", "n_spans", "kept")
+    changed = suffixes.trimmed_texts(docs, "text", PASSAGE_WORDS, suffixes.Words).select("text_id", "n_bytes", "kept")
     rows = docs.select(F.struct(*docs.columns).alias("row"), text_id, n_bytes).join(changed, ["text_id", "n_bytes"], "left")
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.col("n_spans") > 0, whole).otherwise(F.col("row.text"))
+    text = F.coalesce(F.col("kept").cast("string"), F.col("row.text"))
     fresh = {"text": text, "n_chars": F.length(text).cast("long")}
     return rows.select(*[fresh.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns])
 
