@@ -14,6 +14,7 @@ import json
 import sys
 import unicodedata
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -23,8 +24,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tessera.session import ship_package
 
-#: How vocabularies of this kind split text into words.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: How vocabularies of this kind split text into words: letters, digits, English
+#: endings, other characters, and white space, of which the last goes with what follows.
+WORDS = regex.compile(r" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
 #: Bytes of the longest word that is searched from end to end for each merge, and
 #: words whose ids are held at once.
 SHORT_WORD, HELD_WORDS = 256, 1 << 18
@@ -60,9 +62,7 @@ class Vocabulary:
         if [part.get("type") for part in (model, split, join)] != ["BPE", "ByteLevel", "ByteLevel"] or any(changes):
             raise ValueError("the file is not a plain byte-level BPE vocabulary")
         letters, ids = byte_letters(), model["vocab"]
-        self.byte_ids = [0] * 256
-        for letter, byte in letters.items():
-            self.byte_ids[byte] = ids[letter]
+        self.byte_ids = [ids[letter] for letter, _ in sorted(letters.items(), key=lambda pair: pair[1])]
         # (left id, right id) -> the merge's rank, and by rank the id that it makes
         self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(model["merges"])}
         self.made = [ids[a + b] for a, b in model["merges"]]
@@ -71,8 +71,11 @@ class Vocabulary:
         self.tokens |= {k: token.encode() for token, k in self.added.items()}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.added else None
-        self.held = WordIds(self)
-        self.recent, self.splitter = recent_letters(), ByteLevel(add_prefix_space=False)
+        self.held, self.splitter = WordIds(self), ByteLevel(add_prefix_space=False)
+
+    @cached_property
+    def recent(self) -> frozenset[str]:
+        return recent_letters()
 
     def words(self, text: str) -> list[str]:
         """``text`` cut into the words that are encoded one by one.  Texts with recent letters
@@ -112,18 +115,16 @@ class WordIds(dict):
 
 def merge_short(parts: list[int], ranks: dict, made: list[int]) -> list[int]:
     """Merge neighbours, lowest rank first and from the left, in one contiguous list."""
-    joins = [ranks.get(pair, NO_MERGE) for pair in zip(parts, parts[1:])]
-    while joins:
-        rank = min(joins)
-        if rank == NO_MERGE:
-            break
+    look_up = ranks.get
+    joins = [look_up(pair, NO_MERGE) for pair in zip(parts, parts[1:])]
+    while joins and (rank := min(joins)) != NO_MERGE:
         at = joins.index(rank)
-        parts[at:at + 2] = [made[rank]]
-        del joins[at]
+        parts[at] = made[rank]
+        del parts[at + 1], joins[at]
         if at:
-            joins[at - 1] = ranks.get((parts[at - 1], parts[at]), NO_MERGE)
+            joins[at - 1] = look_up((parts[at - 1], parts[at]), NO_MERGE)
         if at < len(joins):
-            joins[at] = ranks.get((parts[at], parts[at + 1]), NO_MERGE)
+            joins[at] = look_up((parts[at], parts[at + 1]), NO_MERGE)
     return parts
 
 
