@@ -62,28 +62,34 @@ def _sum_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 # Copies of one array that a task sums at once.
 FAN_IN = 16
+# Bytes of partial results that the driver sums itself.
+DRIVER_BYTES = 32 << 20
 
 
-def reduce_partials(partials: DataFrame) -> dict[str, np.ndarray]:
+def reduce_partials(partials: DataFrame, partitions: int | None = None, n_values: int | None = None) -> dict[str, np.ndarray]:
     """Sum partial arrays by (name, chunk) and return the totals, reassembled
     per name, on the driver.
 
     The executors sum in levels, ``FAN_IN`` partitions at a time, so neither a
-    task nor the driver ever holds a copy of the arrays for each partition."""
-    left = partials.rdd.getNumPartitions()
+    task nor the driver ever holds a copy of the arrays for each partition.  Where
+    ``partitions`` times ``n_values``, the most numbers that one of them emits, are few, the
+    driver adds them up by itself."""
+    left = partitions or partials.rdd.getNumPartitions()
     summed = partials.withColumn("part", F.spark_partition_id().cast("bigint"))
-    while True:
+    few = n_values is not None and 8 * left * n_values <= DRIVER_BYTES
+    while not few:
         summed = summed.groupBy("name", "chunk", F.floor(F.col("part") / FAN_IN)).applyInPandas(
             _sum_group, f"{PARTIAL_SCHEMA}, part bigint")
         left = -(-left // FAN_IN)
-        if left <= 1:
-            break
-    rows = [(r["name"], r["chunk"], _values(r["values"])) for r in summed.collect()]
-    parts: dict[str, list[tuple[int, np.ndarray]]] = {}
-    for name, chunk, values in rows:
-        parts.setdefault(name, []).append((chunk, values))
-    return {name: np.concatenate([v for _, v in sorted(items, key=lambda t: t[0])])
-            for name, items in parts.items()}
+        few = left <= 1
+    totals: dict[tuple[str, int], np.ndarray] = {}
+    for r in sorted(summed.collect(), key=lambda r: r["part"]):
+        key, values = (r["name"], r["chunk"]), _values(r["values"])
+        totals[key] = totals[key] + values if key in totals else values
+    parts: dict[str, list[np.ndarray]] = {}
+    for (name, _), values in sorted(totals.items()):
+        parts.setdefault(name, []).append(values)
+    return {name: np.concatenate(values) for name, values in parts.items()}
 
 
 def map_partitions(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]) -> DataFrame:
@@ -91,6 +97,20 @@ def map_partitions(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterato
     return df.mapInPandas(fn, PARTIAL_SCHEMA)
 
 
+def mean_input(df: DataFrame, x_col: str, input_shape, x_kind: str = "array") -> np.ndarray:
+    """The mean of all rows' inputs; zeros without rows."""
+    shape = tuple(input_shape)
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, n = np.zeros(shape), 0
+        for pdf in batches:
+            total, n = total + decode_inputs(pdf[x_col], x_kind, shape).sum(axis=0), n + len(pdf)
+        yield partials_frame(list(chunks("total", np.append(total, n))))
+
+    total = reduce_partials(map_partitions(df.select(x_col), add)).get("total", np.zeros(np.prod(shape) + 1))
+    return (total[:-1] / max(total[-1], 1)).reshape(shape)
+
+
 def gradient_sums(df: DataFrame, x_col: str, y_col: str, spec: list[dict], params: dict[str, np.ndarray],
                   input_shape, loss: str = "ce", x_kind: str = "array") -> tuple[dict[str, np.ndarray], float, int]:
     """Full-batch gradient of the summed loss over all rows, the summed loss

@@ -8,7 +8,7 @@ in order; their parameters are ``"<n>.W"`` and ``"<n>.b"``.
 Layer specs:
   dense(in, out)                  y = x W^T + b
   conv(in, out, k=3, pad=1)       stride-1 2-D convolution on (N, C, H, W)
-  maxpool(k=2)                    non-overlapping max pooling (floor)
+  maxpool(k=2[, stride=k])        max pooling over k x k windows (floor)
   upsample(size=(h, w))           nearest-neighbour resize
   standardize(mean, sd[, limit])  fixed (x - mean) / sd, the scaler stored with a model;
                                   held within +-limit where one is given
@@ -80,6 +80,16 @@ def _fan_in(shape: tuple[int, ...]) -> int:
     return int(np.prod(shape[1:]))
 
 
+def start_at_mean(spec: list[dict], params: dict[str, np.ndarray], mean: np.ndarray) -> None:
+    """Shift the last bias of an autoencoder so that, untrained, it answers the mean input
+    with that mean (a convolution: with its mean colour).  Its last layer is an activation."""
+    raw = {"tanh": np.arctanh, "sigmoid": lambda y: np.log(y / (1 - y))}[spec[-1]["type"]]
+    out = forward(spec[:-1], params, mean[None])[0][0]
+    around = tuple(range(1, out.ndim))  # all axes but the units or channels
+    bias = params[f"{len(parametric_layers(spec))}.b"]
+    bias += (raw(np.clip(mean.mean(axis=around), 1e-3, 0.99)) - out.mean(axis=around)).astype(bias.dtype)
+
+
 def fixed_params(spec: list[dict], dtype=np.float64) -> dict[str, np.ndarray]:
     """Deterministic test weights, exact in binary: weight (i, j) of
     parametric layer l is ((7i + 3j + l) mod 11 - 5) / 16 and bias i is
@@ -108,6 +118,15 @@ def _conv_cols(x: np.ndarray, k: int, pad: int) -> np.ndarray:
     return np.ascontiguousarray(win.transpose(0, 2, 3, 1, 4, 5)).reshape(n * ho * wo, c * k * k), (n, ho, wo)
 
 
+def _windows(shape: tuple, layer: dict) -> list[tuple[slice, slice]]:
+    """For each place within a pooling window, the rows and columns that the windows
+    have there."""
+    k = layer.get("k", 2)
+    stride = layer.get("stride", k)
+    along = [[slice(at, at + (side - k) // stride * stride + 1, stride) for at in range(k)] for side in shape[2:]]
+    return [(rows, columns) for rows in along[0] for columns in along[1]]
+
+
 def _upsample_index(src: int, dst: int) -> np.ndarray:
     return np.floor(np.arange(dst) * (src / dst)).astype(np.int64)
 
@@ -141,13 +160,10 @@ def forward(spec: list[dict], params: dict[str, np.ndarray], x: np.ndarray, trai
             cache = (cols, x.shape)
             x = out.reshape(n, ho, wo, -1).transpose(0, 3, 1, 2)
         elif kind == "maxpool":
-            k = layer.get("k", 2)
-            n, c, h, w = x.shape
-            hh, ww = h // k, w // k
-            blocks = x[:, :, :hh * k, :ww * k].reshape(n, c, hh, k, ww, k).transpose(0, 1, 2, 4, 3, 5)
-            blocks = blocks.reshape(n, c, hh, ww, k * k)
+            windows = _windows(x.shape, layer)
+            blocks = np.stack([x[:, :, rows, columns] for rows, columns in windows], axis=-1)
             arg = blocks.argmax(axis=-1)
-            cache = (arg, x.shape, k)
+            cache = (arg, x.shape)
             x = np.take_along_axis(blocks, arg[..., None], axis=-1)[..., 0]
         elif kind == "upsample":
             th, tw = layer["size"]
@@ -257,14 +273,10 @@ def backward(spec: list[dict], params: dict[str, np.ndarray], caches: list, grad
             grad = dxp[:, :, pad:pad + h, pad:pad + w] if pad else dxp
             n_param -= 1
         elif kind == "maxpool":
-            arg, in_shape, k = cache
-            n, c, h, w = in_shape
-            hh, ww = h // k, w // k
-            blocks = np.zeros((n, c, hh, ww, k * k), dtype=grad.dtype)
-            np.put_along_axis(blocks, arg[..., None], grad[..., None], axis=-1)
-            blocks = blocks.reshape(n, c, hh, ww, k, k).transpose(0, 1, 2, 4, 3, 5).reshape(n, c, hh * k, ww * k)
+            arg, in_shape = cache
             full = np.zeros(in_shape, dtype=grad.dtype)
-            full[:, :, :hh * k, :ww * k] = blocks
+            for k, (rows, columns) in enumerate(_windows(in_shape, layer)):
+                full[:, :, rows, columns] += grad * (arg == k)
             grad = full
         elif kind == "upsample":
             ri, ci, in_shape = cache

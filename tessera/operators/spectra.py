@@ -33,6 +33,17 @@ def normalized_class(col) -> F.Column:
     return F.upper(F.regexp_replace(col, r"^\s+|\s+$", ""))
 
 
+def feature_problem() -> F.Column:
+    """``missing_feature`` or ``sentinel`` for rows that no network can score, else null."""
+    missing = F.lit(False)
+    for name in FEATURES:
+        missing = missing | F.col(name).isNull() | F.isnan(F.col(name))
+    sentinel = F.lit(False)
+    for name in MAGNITUDES:
+        sentinel = sentinel | (F.col(name) == F.lit(SENTINEL))
+    return F.when(missing, F.lit("missing_feature")).when(sentinel, F.lit("sentinel"))
+
+
 def validate(raw: DataFrame) -> DataFrame:
     """One row per specobjid with its normalised class, its features and a
     status: the first failing check of ``no_class``, ``missing_feature`` and
@@ -40,16 +51,8 @@ def validate(raw: DataFrame) -> DataFrame:
     so a hash distinct keeps one per key."""
     rows = by_position(raw).distinct()
     cls = normalized_class(F.col("class"))
-    missing = F.lit(False)
-    for name in FEATURES:
-        missing = missing | F.col(name).isNull() | F.isnan(F.col(name))
-    sentinel = F.lit(False)
-    for name in MAGNITUDES:
-        sentinel = sentinel | (F.col(name) == F.lit(SENTINEL))
     status = (F.when(cls.isNull() | ~cls.isin(*CLASSES), F.lit("no_class"))
-              .when(missing, F.lit("missing_feature"))
-              .when(sentinel, F.lit("sentinel"))
-              .otherwise(F.lit("ok")))
+              .otherwise(F.coalesce(feature_problem(), F.lit("ok"))))
     return rows.select("specobjid", cls.alias("cls"), status.alias("status"), *FEATURES)
 
 

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from tessera.functions.images import unit_doubles
 from tessera.models import nn
-from tessera.models.distributed import gradient_sums
+from tessera.models.distributed import gradient_sums, mean_input
 from tessera.models.scoring import argmax, network_column
 from tessera.models.store import load_model, save_model
 from tessera.models.training import FitOptions, FitResult, Run, evaluate, fit, history_frame, prepare, shard_count
 from tessera.operators.ranking import cap_per_class, random_split
 from tessera.operators.scaling import fit_scaler
-from tessera.operators.spectra import CLASSES, FEATURES, class_index
+from tessera.operators.spectra import CLASSES, FEATURES, class_index, feature_problem
 from tessera.plans import digits as dg
 from tessera.plans import housing as hs
 from tessera.plans import spectra as sp
@@ -45,48 +45,76 @@ def _vector(features) -> F.Column:
 
 # ------------------------------------------------------------------ spectra
 
-def _spectra_rows(spark: SparkSession, data_dir: str, fraction: float, seed: int) -> DataFrame:
-    ok = sp.ok_rows(spark, data_dir)
-    return random_split(ok, "specobjid", fraction, seed).select(
+def _split_spectra(ok: DataFrame, fraction: float, seed: int) -> tuple[DataFrame, dict]:
+    """Valid spectra with split, feature vector and class index, and the scaler of
+    the training rows."""
+    rows = random_split(ok, "specobjid", fraction, seed).select(
         "specobjid", "cls", "split", _vector(FEATURES).alias("x"), class_index(F.col("cls")).alias("y"))
-
-
-def spectra_classifier_training(spark: SparkSession, data_dir: str, seed: int = 0, epochs: int = 50,
-                                out_dir: str | None = None) -> DataFrame:
-    """Validated spectra, 75/25 seeded split, standardised features, a
-    7-18-9-3 ReLU classifier kept at its lowest held-out loss; returns
-    held-out objects with actual and predicted class names.  The model (with
-    classes and scaler), the history and the confusion counts are written."""
-    out = out_dir or work_dir(spark, "spectra_classifier_training")
-    rows = _spectra_rows(spark, data_dir, 0.75, seed)
     scaler = scaler_layer(rows.filter(F.col("split") == "train").select(
         *[F.col("x")[i].alias(f) for i, f in enumerate(FEATURES)]), FEATURES)
+    return rows, scaler
+
+
+def fit_spectra_classifier(ok: DataFrame, out: str, seed: int, epochs: int) -> DataFrame:
+    """Fit the 7-18-9-3 ReLU classifier on a seeded 75 % of the valid spectra ``ok``, keep
+    it at its lowest loss on the others, and save it as ``out/model`` with classes
+    and scaler, and its history.  Returns the rows, persisted."""
+    spark = ok.sparkSession
+    rows, scaler = _split_spectra(ok, 0.75, seed)
     spec = [scaler, *sp.SPECTRA_MLP]
     data = prepare(rows, "specobjid", ["x", "y", "split", "cls"], shard_count(rows.count()), seed)
     opts = FitOptions(epochs=epochs, batch_size=10, lr=0.001, keep="best_loss")
     [result] = fit(data, [Run(1, spec, nn.init_params(spec, seed, np.float64), opts, seed)], "x", "y", (7,))
     save_model(spark, f"{out}/model", spec, result.params, {"classes": list(CLASSES), "features": list(FEATURES)})
     write_table(history_frame(spark, [result]), f"{out}/history")
-    held = data.filter(F.col("split") == "valid")
-    scored = held.withColumn("_p", argmax(network_column(held, F.col("x"), spec, result.params, (7,))))
-    names = F.array(*[F.lit(c) for c in CLASSES])
-    predictions = scored.select("specobjid", F.col("cls").alias("actual"),
-                                F.element_at(names, F.col("_p") + 1).alias("predicted"))
-    written = write_table(predictions, f"{out}/predictions")
+    return data
+
+
+def classify_spectra(rows: DataFrame, model_path: str) -> DataFrame:
+    """Add ``predicted``, the class that a saved classifier gives to each row's features:
+    the one with the largest logit, the first on ties."""
+    spec, params, meta = load_model(rows.sparkSession, model_path)
+    names = F.array(*[F.lit(c) for c in meta["classes"]])
+    logits = network_column(rows, _vector(meta["features"]), spec, params, (len(meta["features"]),))
+    return rows.withColumn("predicted", F.get(names, argmax(logits)))
+
+
+def spectra_classifier_training(spark: SparkSession, data_dir: str, seed: int = 0, epochs: int = 50,
+                                out_dir: str | None = None) -> DataFrame:
+    """Train the spectra classifier on valid spectra; returns
+    held-out objects with actual and predicted class names.  The model (with
+    classes and scaler), the history and the confusion counts are written."""
+    out = out_dir or work_dir(spark, "spectra_classifier_training")
+    data = fit_spectra_classifier(sp.ok_rows(spark, data_dir), out, seed, epochs)
+    held = data.filter(F.col("split") == "valid").select(
+        "specobjid", F.col("cls").alias("actual"), *[F.col("x")[i].alias(f) for i, f in enumerate(FEATURES)])
+    written = write_table(classify_spectra(held, f"{out}/model").select("specobjid", "actual", "predicted"), f"{out}/predictions")
     write_table(written.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n_rows")), f"{out}/confusion")
     data.unpersist()
     return written
 
 
+def score_new_spectra(spark: SparkSession, data_dir: str, seed: int = 0, epochs: int = 50,
+                      out_dir: str | None = None) -> DataFrame:
+    """Train and save the spectra classifier on the valid objects whose id ends in 0 to 6,
+    then load it and classify all other objects with complete features, also those
+    without a class of their own (``actual`` is null)."""
+    out = out_dir or work_dir(spark, "score_new_spectra")
+    checked = write_table(sp.validated(spark, data_dir), f"{out}/objects")
+    taught = (F.col("status") == "ok") & (F.abs("specobjid") % 10 <= 6)
+    fit_spectra_classifier(checked.filter(taught), out, seed, epochs).unpersist()
+    new = checked.filter(~taught & feature_problem().isNull()).select(
+        "specobjid", F.when(F.col("cls").isin(*CLASSES), F.col("cls")).alias("actual"), *FEATURES)
+    return write_table(classify_spectra(new, f"{out}/model").select("specobjid", "actual", "predicted"), f"{out}/predictions")
+
+
 def learning_rate_grid(spark: SparkSession, data_dir: str, seed: int = 0, epochs: int = 50,
                        out_dir: str | None = None) -> DataFrame:
     """One spectra classifier per learning rate 0.1 .. 1e-6, all trained in
     the same jobs over one seeded 70/30 split; best validation loss and
     accuracy per rate."""
     out = out_dir or work_dir(spark, "learning_rate_grid")
-    rows = _spectra_rows(spark, data_dir, 0.7, seed)
-    scaler = scaler_layer(rows.filter(F.col("split") == "train").select(
-        *[F.col("x")[i].alias(f) for i, f in enumerate(FEATURES)]), FEATURES)
+    rows, scaler = _split_spectra(sp.ok_rows(spark, data_dir), 0.7, seed)
     spec = [scaler, *sp.SPECTRA_MLP]
     rates = [0.1 ** (1 + i) for i in range(6)]
     runs = [Run(i + 1, spec, nn.init_params(spec, seed, np.float64),
@@ -289,6 +317,17 @@ def autoencoder_spec(width: int) -> list[dict]:
             {"type": "dense", "in": width, "out": dg.DIGIT_BYTES}, {"type": "tanh"}]
 
 
+def _autoencoder_start(width: int, seed: int, mean: np.ndarray) -> dict[str, np.ndarray]:
+    """Initial weights that reconstruct every digit about as the mean digit.  Most pixels are
+    black, so the encoder needs larger weights for its codes to differ at all."""
+    spec = autoencoder_spec(width)
+    params = nn.init_params(spec, seed, np.float64)
+    params["1.W"] *= 6
+    params["2.W"] *= 0.3
+    nn.start_at_mean(spec, params, mean)
+    return params
+
+
 def digit_autoencoder_sweep(spark: SparkSession, data_dir: str, epochs: int = 15, seed: int = 0,
                             out_dir: str | None = None) -> DataFrame:
     """One dense autoencoder per bottleneck width 784 div (10i + 10), all
@@ -297,9 +336,9 @@ def digit_autoencoder_sweep(spark: SparkSession, data_dir: str, epochs: int = 15
     widths = [dg.DIGIT_BYTES // (10 * i + 10) for i in range(9)]
     rows = _digit_rows(spark, data_dir)
     data = prepare(rows, "image_id", ["pixels", "split"], shard_count(rows.count()), seed)
-    runs = [Run(k, autoencoder_spec(k), nn.init_params(autoencoder_spec(k), seed + k, np.float64),
-                FitOptions(epochs=epochs, batch_size=100, lr=0.01, loss="reconstruct", keep="last"), seed)
-            for k in widths]
+    mean = mean_input(data.filter(F.col("split") == "train"), "pixels", (dg.DIGIT_BYTES,), "bytes")
+    opts = FitOptions(epochs=epochs, batch_size=100, lr=0.01, loss="reconstruct", keep="last")
+    runs = [Run(k, autoencoder_spec(k), _autoencoder_start(k, seed + k, mean), opts, seed) for k in widths]
     results = fit(data, runs, "pixels", None, (dg.DIGIT_BYTES,), x_kind="bytes")
     write_table(history_frame(spark, results), f"{out}/history")
     for run, res in zip(runs, results):

@@ -4,17 +4,21 @@
 image source: only files exactly one level below the root are read, the
 parent folder names the class, and decoded pixels come back as channel-major
 R,G,B bytes.  Class indexes follow the sorted folder names.
+``read_images_by_id`` opens just the files that a table's ids name, and says which
+are missing or unreadable.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import images as img
-from tessera.functions.classes import asset_id_from_name, is_file_of
+from tessera.functions.classes import asset_id_from_name, file_name, is_file_of
 from tessera.operators.encoding import label_dictionary
-from tessera.session import ship_package
+from tessera.session import ship_package, work_dir
 
 
 def _decoded_origin(origin: F.Column) -> F.Column:
@@ -41,17 +45,56 @@ def read_image_folders(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(labels, "label")
 
 
-def read_images_by_id(spark: SparkSession, rows: DataFrame, folder: str, id_col: str = "asset_id") -> DataFrame:
-    """Attach decoded pixels (channel-major R,G,B bytes) of ``<folder>/<id>.jpg``
-    to each row by an equi-join on the id; rows without a decodable file are
-    left out."""
+def read_images_by_id(spark: SparkSession, rows: DataFrame, folder: str, id_col: str = "asset_id",
+                      files_at_once: int = 50_000) -> DataFrame:
+    """Load ``<folder>/<id>.jpg`` for each distinct non-null id of ``rows``.
+
+    Returns the id, ``status`` and the image: ``height``, ``width``, ``channels`` and
+    ``pixels`` (channel-major R,G,B bytes).  The status is ``ok``, ``missing`` without such a
+    file, or ``unreadable`` when the file is no image; the image is then null.
+
+    The folder is listed, but only files that an id asks for are opened.  They are
+    decoded ``files_at_once`` at a time, since a Spark scan plans all its files on
+    the driver, and written below the shared working folder."""
     ship_package(spark)
-    raw = spark.read.format("image").option("dropInvalid", True).load(f"{folder.rstrip('/')}/*.jpg")
+    out, folder = work_dir(spark, "images_by_id"), folder.rstrip("/")
+    name = file_name(F.col("path"))
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.jpg").load(folder).select(
+        asset_id_from_name(name).alias(id_col), name.alias("name")).filter(is_file_of(F.col("name"), F.col(id_col)))
+    ids = rows.select(F.col(id_col).cast("bigint")).filter(F.col(id_col).isNotNull()).distinct()
+    asked = ids.join(listed.withColumn("found", F.lit(True)).drop("name"), id_col, "left")
+    asked.withColumn("part", F.pmod(F.xxhash64(id_col), F.lit(1024))).write.parquet(f"{out}/asked")
+    asked = spark.read.schema(f"{id_col} bigint, found boolean, part int").parquet(f"{out}/asked")
+
+    nothing = F.lit(None)
+    schema = f"{id_col} bigint, status string, height int, width int, channels int, pixels binary"
+    asked.filter("found IS NULL").select(
+        id_col, F.lit("missing").alias("status"), nothing.cast("int").alias("height"), nothing.cast("int").alias("width"),
+        nothing.cast("int").alias("channels"), nothing.cast("binary").alias("pixels")).write.parquet(f"{out}/images")
+    for parts in _batches(asked.filter("found").groupBy("part").count().collect(), files_at_once):
+        wanted = asked.filter(F.col("found") & F.col("part").isin(parts)).select(id_col).collect()
+        _decoded(spark, [f"{folder}/{r[0]}.jpg" for r in wanted], id_col).write.mode("append").parquet(f"{out}/images")
+    return spark.read.schema(schema).parquet(f"{out}/images")
+
+
+def _batches(sizes: list, most: int) -> Iterator[list[int]]:
+    """Parts put together while they hold at most ``most`` rows."""
+    held, rows = [], 0
+    for part, n in sorted(tuple(r) for r in sizes):
+        if held and rows + n > most:
+            yield held
+            held, rows = [], 0
+        held.append(part)
+        rows += n
+    if held:
+        yield held
+
+
+def _decoded(spark: SparkSession, paths: list[str], id_col: str) -> DataFrame:
+    raw = spark.read.format("image").load(paths)
     name = F.element_at(F.split(_decoded_origin(F.col("image.origin")), "/"), -1)
-    files = raw.filter(is_file_of(name, asset_id_from_name(name))).select(
-        asset_id_from_name(name).alias(id_col),
-        F.col("image.height").alias("height"), F.col("image.width").alias("width"),
-        F.col("image.nChannels").alias("channels"),
-        img.rgb_planes(F.col("image.data"), F.col("image.height"), F.col("image.width"),
-                       F.col("image.nChannels")).alias("pixels"))
-    return rows.join(files, id_col)
+    readable = F.col("image.height") > 0
+    image = {"height": F.col("image.height"), "width": F.col("image.width"), "channels": F.col("image.nChannels")}
+    planes = img.rgb_planes(F.col("image.data"), *[F.greatest(column, F.lit(0)) for column in image.values()])
+    return raw.select(asset_id_from_name(name).alias(id_col), F.when(readable, "ok").otherwise("unreadable").alias("status"),
+                      *[F.when(readable, column).alias(key) for key, column in (image | {"pixels": planes}).items()])

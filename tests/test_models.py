@@ -11,8 +11,8 @@ from tessera.models import nn
 from tessera.models.distributed import gradient_sums
 from tessera.models.scoring import network_column
 from tessera.models.store import load_model, save_model
-from tessera.models.training import FitOptions, Run, fit, prepare
-from tessera.plans import housing, training
+from tessera.models.training import FitOptions, Plateau, Run, fit, prepare
+from tessera.plans import housing, images, training
 
 SPEC = [{"type": "dense", "in": 3, "out": 5}, {"type": "relu"}, {"type": "dense", "in": 5, "out": 2}]
 
@@ -109,3 +109,102 @@ def test_partial_sums_in_several_levels(spark):
 
     totals = reduce_partials(map_partitions(spark.range(0, 1000, 1, 40), count))
     assert totals["rows"].tolist() == [1000.0, 40.0]
+
+
+def test_more_shards_need_few_more_epochs(spark):
+    df, _, _ = _rows(spark, 1200)
+    data = df.withColumn("split", F.when(F.col("key") % 4 == 0, "valid").otherwise("train"))
+    least = []
+    for shards in (4, 16):
+        laid = prepare(data, "key", ["x", "y", "split"], shards)
+        [found] = fit(laid, [Run(1, SPEC, nn.init_params(SPEC, 0, np.float64), FitOptions(12, 8, 0.005), 0)], "x", "y", (3,))
+        least.append(min(h["valid_loss"] for h in found.history))
+        laid.unpersist()
+    assert least[1] < 1.5 * least[0]
+
+
+def test_each_run_of_a_fit_equals_the_run_alone(spark):
+    df, _, _ = _rows(spark)
+    laid = prepare(df.withColumn("split", F.when(F.col("key") % 4 == 0, "valid").otherwise("train")), "key", ["x", "y", "split"], 4)
+    runs = [Run(k, SPEC, nn.init_params(SPEC, k, np.float64), FitOptions(3 + k, 8, 0.1 ** k, plateau=(0.5, 1) if k == 2 else None), k) for k in range(3)]
+    together = fit(laid, runs, "x", "y", (3,))
+    for run, found in zip(runs, together):
+        [alone] = fit(laid, [run], "x", "y", (3,))
+        assert alone.history == found.history and len(found.history) == run.options.epochs
+        assert all(np.array_equal(alone.params[k], found.params[k]) for k in alone.params)
+    laid.unpersist()
+
+
+def rates_of(losses, rate, factor=0.1, patience=5):
+    """The rates that the rule gives, worked out from the losses alone."""
+    out, best, worse = [], None, 0
+    for loss in losses:
+        out.append(rate)
+        if best is None or loss < 0.9999 * best:
+            best, worse = loss, 0
+        else:
+            worse += 1
+        if worse == patience:
+            rate, worse = max(rate * factor, 1e-8), 0
+    return out
+
+
+def test_rate_falls_when_the_loss_stays():
+    losses = [1.0, 0.99995, 0.5, *[0.6] * 4, 0.49, *[0.49] * 60]
+    plateau, rate, rates = Plateau(0.001, 0.1, 5), 0.001, []
+    for loss in losses:
+        rates.append(rate)
+        rate = plateau.after(loss)
+    assert rates == pytest.approx(rates_of(losses, 0.001)) and min(rates) == 1e-8
+    assert Plateau(1.0, 0.1, 1).after(float("nan")) == 1.0  # the first epoch is always better
+
+
+def test_flagged_galaxies_are_told_apart(spark, data_root, tmp_path):
+    rows = images.flagged_galaxy_scoring(spark, os.path.join(data_root, "sf0.1"), str(tmp_path)).collect()
+    assert len({(r.objid, r.asset_id) for r in rows}) == len(rows) > 20
+    assert all("(" in r.gz2_class and r.predicted in ("Ec", "Er") for r in rows)
+    history = spark.read.parquet(f"{tmp_path}/history").orderBy("epoch").collect()
+    assert [r.epoch for r in history] == list(range(50))
+    assert [r.learning_rate for r in history] == pytest.approx(rates_of([r.valid_loss for r in history], 0.001))
+    share = lambda right: sum(map(right, rows)) / len(rows)
+    assert share(lambda r: r.predicted in r.gz2_class) > max(share(lambda r: "Ec" in r.gz2_class), share(lambda r: "Er" in r.gz2_class))
+
+
+def test_new_spectra_are_classified_by_the_saved_model(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.1")
+    rows = training.score_new_spectra(spark, folder, epochs=20, out_dir=str(tmp_path)).toPandas()
+    known = rows[rows["actual"].notna()]
+    assert rows["specobjid"].is_unique and len(known) < len(rows)
+    assert (known["actual"] == known["predicted"]).mean() >= 0.85 > known["actual"].value_counts(normalize=True).max()
+    assert (known["specobjid"] % 10 > 6).all()
+    few = spark.read.parquet(f"{tmp_path}/objects").filter("specobjid % 97 = 1 AND status = 'ok'")
+    for r in training.classify_spectra(few, f"{tmp_path}/model").filter("specobjid % 10 > 6").collect():
+        assert rows.loc[rows["specobjid"] == r.specobjid, "predicted"].item() == r.predicted
+
+
+def test_digit_grid_reports_every_pair(spark, data_root, tmp_path):
+    rows = images.digit_cnn_grid(spark, os.path.join(data_root, "sf0.1"), 12, rates=(0.01, 1e6), channels=(1, 3), out_dir=str(tmp_path)).collect()
+    assert [(r.learning_rate, r.channels) for r in rows] == [(0.01, 1), (0.01, 3), (1e6, 1), (1e6, 3)]
+    assert max(r.best_accuracy or 0 for r in rows) >= 0.8
+    history = spark.read.parquet(f"{tmp_path}/history")
+    assert history.count() == 4 * 12 * 2 and load_model(spark, f"{tmp_path}/model_3")[2] == {"learning_rate": 1e6, "channels": 3}
+
+
+def test_autoencoders_beat_the_mean(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    sweep = training.digit_autoencoder_sweep(spark, folder).collect()
+    assert len(sweep) == 9 and max(r.test_mse for r in sweep) < training.mean_pixel_baseline(spark, folder)
+    errors = images.galaxy_autoencoder_training(spark, folder)
+    crops = images.labelled_crops(spark, folder).filter("channels = 3").dropDuplicates(["asset_id", "label"])
+    split = crops.withColumn("split", F.when(F.col("asset_id") % 5 == 0, "valid").otherwise("train"))
+    assert errors.count() == split.filter("split = 'valid'").count()
+    assert errors.agg(F.avg("mse")).first()[0] < images.mean_image_baseline(split)
+
+
+def test_image_classifiers_reach_their_bars(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    photos = images.photo_cnn_training(spark, folder).toPandas()
+    assert (photos["label"] == photos["predicted"]).mean() >= 0.7
+    history = images.galaxy_cnn_training(spark, folder, epochs=8).filter("split = 'valid'").toPandas()
+    shares = images.labelled_crops(spark, folder).toPandas()["label"].value_counts(normalize=True)
+    assert history.groupby("run")["accuracy"].max().mean() >= shares.max() - 0.1

@@ -11,6 +11,8 @@ SPECS = {
     "cnn": ([{"type": "conv", "in": 2, "out": 3}, {"type": "relu"}, {"type": "maxpool", "k": 2},
              {"type": "conv", "in": 3, "out": 2}, {"type": "flatten"}, {"type": "dense", "in": 2 * 3 * 3, "out": 3}],
             (3, 2, 6, 7), "ce"),
+    "overlap": ([{"type": "conv", "in": 1, "out": 2, "pad": 2}, {"type": "relu"}, {"type": "maxpool", "k": 3, "stride": 2},
+                 {"type": "flatten"}, {"type": "dense", "in": 2 * 3 * 4, "out": 3}], (3, 1, 6, 7), "ce"),
     "autoencoder": ([{"type": "conv", "in": 1, "out": 2}, {"type": "maxpool", "k": 2}, {"type": "flatten"},
                      {"type": "dense", "in": 8, "out": 8}, {"type": "sigmoid"}, {"type": "reshape", "shape": [2, 2, 2]},
                      {"type": "upsample", "size": [4, 4]}, {"type": "conv", "in": 2, "out": 1}, {"type": "tanh"}],
