@@ -26,6 +26,10 @@ Q, EDIT_SHARE, MIN_ITEM_BYTES = 12, 0.05, 40
 #: Benchmark text sent to the executors at once.
 SENT_BYTES = 16 << 20
 _FILTER_BITS = 22
+#: Longest pattern whose repeats are folded, and shared q-grams counted at once.
+PERIOD, COUNTED = 4, 1 << 20
+#: Bands of an item in a text that are aligned first.
+FIRST_BANDS = 16
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -35,10 +39,20 @@ _IN_WORD = np.array([k >= 128 or chr(k).isalnum() for k in range(256)])
 
 def folded(text: bytes | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes with ASCII letters in lower case and each run of white space as
-    one space, and the place of each in the original."""
+    one space, and the place of each in the original.  Fill-in lines, table rules and other
+    patterns of up to ``PERIOD`` bytes without a letter or digit that go on for more than ``Q``
+    are cut there, so that lines of all lengths are alike."""
     data = _FOLD[np.frombuffer(text, np.uint8)]
     space = data == 32
     kept = np.flatnonzero(~(space & np.append(False, space[:-1])))
+    for period in range(1, PERIOD + 1):
+        now = data[kept]
+        differ = np.flatnonzero((now[period:] != now[:-period]) | _IN_WORD[now[period:]]) + period
+        starts = np.concatenate([[period - 1], differ])  # the last byte that began something new
+        gaps = np.diff(starts, append=max(len(now), starts[-1] + 1)) - 1
+        for start, gap in zip(starts[gaps > Q], gaps[gaps > Q]):
+            kept[start + 1 + Q:start + 1 + gap] = -1
+        kept = kept[kept >= 0]
     return data[kept], kept
 
 
@@ -75,18 +89,32 @@ class ItemIndex:
         known = np.minimum(np.searchsorted(self.gram, grams[at]), len(self.gram) - 1)
         same = self.gram[known] == grams[at]
         at, known = at[same], known[same]
-        times = self.times[known]
-        entry = np.repeat(self.first[known] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        at, item = np.repeat(at, times), self.item[entry]
-        width = self.edits[item] + 1
-        band = (at - self.place[entry]) // width  # each diagonal lies in two bands of 2 * width
-        rows = np.concatenate([np.stack([text_of[at], item, band - k], 1) for k in (0, 1)])
-        rows, shared = np.unique(rows, axis=0, return_counts=True)
+        part = np.cumsum(self.times[known]) // COUNTED  # a frequent q-gram is shared many times over
+        most = int(self.size.max()) + 1
+        span = len(data) + 2 * most  # of bands, from the first that begins before the text
+        keys, shared = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for own in np.split(np.arange(len(at)), np.flatnonzero(np.diff(part)) + 1):
+            text, item, band = self._shared(at[own], known[own], text_of)
+            found, times = np.unique(((text * len(self.size) + item) * span + band + most)[None] - [[0], [1]], return_counts=True)
+            if len(keys):
+                found, group = np.unique(np.concatenate([keys, found]), return_inverse=True)
+                times = np.bincount(group, np.concatenate([shared, times])).astype(np.int64)
+            keys, shared = found, times
+        pair, band = np.divmod(keys, span)
+        rows = np.stack([*np.divmod(pair, len(self.size)), band - most], 1)
         item = rows[:, 1]
         rows = rows[shared >= self.size[item] + 1 - Q * (self.edits[item] + 1)]
         rows[:, 2] *= self.edits[rows[:, 1]] + 1
         return rows
 
+    def _shared(self, at: np.ndarray, known: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Text, item and band of each place in an item that has a known q-gram at one of the
+        places ``at``.  The diagonal also lies in the band before, as bands are twice as wide."""
+        times = self.times[known]
+        entry = np.repeat(self.first[known] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        at, item = np.repeat(at, times), self.item[entry]
+        return text_of[at], item, (at - self.place[entry]) // (self.edits[item] + 1)
+
     def align(self, data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Fewest edits between each row's item and any part of ``data`` on the
         diagonals of its band, and where that part ends."""
@@ -113,8 +141,17 @@ class ItemIndex:
         ends = np.cumsum([len(p[0]) for p in parts])
         data, text_of = np.concatenate([p[0] for p in parts]), np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
         rows = self.bands(data, text_of) if len(self.gram) else np.zeros((0, 3), np.int64)
-        if len(rows):
-            for (text, item, _), edits, end in zip(rows, *self.align(data, rows)):
+        done, most_bands = 0, FIRST_BANDS
+        pair = np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(1)) if len(rows) else np.zeros(0, bool)
+        nth = np.arange(len(rows)) - np.maximum.accumulate(np.where(pair, np.arange(len(rows)), 0))
+        while done <= nth.max(initial=-1):
+            # an item found without edits needs no look at its other bands in the text
+            now = np.flatnonzero((nth >= done) & (nth < most_bands))
+            now = rows[[k for k in now if out[rows[k, 0]].get(rows[k, 1], (1,))[0]]]
+            done, most_bands = most_bands, 16 * most_bands
+            if not len(now):
+                continue
+            for (text, item, _), edits, end in zip(now, *self.align(data, now)):
                 if edits <= self.edits[item] and edits < out[text].get(item, (edits + 1,))[0]:
                     end -= ends[text] - len(parts[text][0])
                     place, most = parts[text][1], len(texts[text])

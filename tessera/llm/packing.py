@@ -13,10 +13,13 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, functions as F
+from tokenizers import Tokenizer
 
 from tessera.llm.common import gapless_rank, settle
 from tessera.session import ship_package
@@ -28,38 +31,56 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: one, it has this single id.
 ADDED = {"<|endoftext|>": 50256}
 
-_ENCODERS: dict[int, object] = {}
+_ENCODERS: dict[int, Encoder] = {}
 
 
-def _encoder(ranks: bytes):
-    """The tokenizer of a rank file's content, built once in each process."""
-    import tiktoken
+class Encoder:
+    """The ids of texts, by the faster of two libraries that agree on them.  It gives up on
+    texts with very long white space, which the other one takes."""
 
+    def __init__(self, ranks: bytes, vocabulary: str):
+        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=ADDED)
+        self.vocabulary = vocabulary
+
+    @cached_property
+    def thorough(self) -> Tokenizer:
+        return Tokenizer.from_str(self.vocabulary)
+
+    def encode(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            return self.thorough.encode(text, add_special_tokens=False).ids
+
+
+def _encoder(ranks: bytes, vocabulary: str) -> Encoder:
+    """Built once in each process."""
     key = hash(ranks)
     if key not in _ENCODERS:
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        _ENCODERS[key] = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=ADDED)
+        _ENCODERS[key] = Encoder(ranks, vocabulary)
     return _ENCODERS[key]
 
 
-def token_pieces(df: DataFrame, key: str, text: str, rank_file: str, end_id: int, size: int) -> DataFrame:
+def token_pieces(df: DataFrame, key: str, text: str, tokenizer: tuple[str, str], end_id: int, size: int) -> DataFrame:
     """Encode column ``text`` (null is empty), add ``end_id`` and cut the ids into
     pieces of at most ``size``.
 
     Returns ``key``, ``start`` (ids before the piece), ``length``, ``doc_tokens``
     and ``ids``, unsigned 32-bit little-endian.  ``ADDED`` tokens in a text get their
-    own ids.  ``rank_file`` is read on the driver."""
+    own ids.  ``tokenizer`` names the vocabulary's rank file and its ``tokenizers`` file; both
+    are read on the driver."""
     ship_package(df.sparkSession)
-    with open(rank_file, "rb") as file:
-        ranks = df.sparkSession.sparkContext.broadcast(file.read())
+    with open(tokenizer[0], "rb") as ranks, open(tokenizer[1], encoding="utf-8") as vocabulary:
+        files = df.sparkSession.sparkContext.broadcast((ranks.read(), vocabulary.read()))
     kind = df.schema[key].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(ranks.value)
+        encoder = _encoder(*files.value)
         for batch in batches:
             rows = []
             for name, body in zip(batch["piece_key"].astype(object), batch["piece_text"]):
-                ids = np.array([*encoder.encode(body or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encoder.encode(body or ""), end_id], "<u4")
                 rows += [(None if pd.isna(name) else name, at, min(size, len(ids) - at), len(ids), ids[at:at + size].tobytes())
                          for at in range(0, len(ids), size)]
             yield pd.DataFrame(rows, columns=["piece_key", "start", "length", "doc_tokens", "ids"]).astype({"piece_key": object})
@@ -133,9 +154,9 @@ def pack_rows(df: DataFrame, length: str, order: list[str], size: int) -> DataFr
             .drop("placed", "length_rank"))
 
 
-def pack_documents(df: DataFrame, key: str, text: str, rank_file: str, end_id: int, size: int) -> DataFrame:
+def pack_documents(df: DataFrame, key: str, text: str, tokenizer: tuple[str, str], end_id: int, size: int) -> DataFrame:
     """``token_pieces`` with the CRC-32 of each piece's ids in their place, and the
     sequence and offset where :func:`pack_rows` puts each piece."""
-    pieces = (token_pieces(df, key, text, rank_file, end_id, size)
+    pieces = (token_pieces(df, key, text, tokenizer, end_id, size)
               .withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return pack_rows(settle(pieces, "pieces"), "length", [key, "start", "ids_crc32", "doc_tokens"], size)

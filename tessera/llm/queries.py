@@ -20,9 +20,9 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def rank_file() -> str:
-    """The tokenizer's rank file in the folder named by ``TOKENIZER_DIR``."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def packing_tokenizer() -> tuple[str, str]:
+    """The vocabulary's rank file and its tokenizer file."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), tokenizer_file()
 
 
 def tokenizer_file() -> str:
@@ -52,7 +52,7 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents as token pieces, packed into sequences."""
-    return (packing.pack_documents(_table(spark, sf_dir, "documents"), "doc_id", "text", rank_file(), END_ID, SEQUENCE_TOKENS)
+    return (packing.pack_documents(_table(spark, sf_dir, "documents"), "doc_id", "text", packing_tokenizer(), END_ID, SEQUENCE_TOKENS)
             .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))
 
 

@@ -123,11 +123,12 @@ def test_token_pieces_agree_with_the_reference_tokenizer_and_fill_sequences(spar
     from tokenizers import Tokenizer
 
     folder = os.environ["TOKENIZER_DIR"]
-    plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    files = os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(files[1])
     rng = random.Random(2)
-    texts = [None, "", " ", "I'm  here\n\n ok", "<|endoftext|>", "one <|endoftext|>\n<|endoftext|>two <|endoftext", "naïve 日本語 🙂\x00\x85", "a" * 5000, *[prose(rng, rng.randrange(1, 400)) for _ in range(60)]]
+    texts = [None, "", " ", "I'm  here\n\n ok", "<|endoftext|>", "one <|endoftext|>\n<|endoftext|>two <|endoftext", "naïve 日本語 🙂\x00\x85", "a" * 5000, "x" + "\n" * 1_000_000, " " * 1_000_001, *[prose(rng, rng.randrange(1, 400)) for _ in range(60)]]
     df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)] + [(None, "x")], "doc_id long, text string")
-    got = packing.pack_documents(df, "doc_id", "text", os.path.join(folder, "byte_bpe_50k.tiktoken"), 1, 128).toPandas()
+    got = packing.pack_documents(df, "doc_id", "text", files, 1, 128).toPandas()
     for k, text in enumerate(texts):
         ids = np.array(plain.encode(text or "", add_special_tokens=False).ids + [1], "<u4")
         rows = got[got["doc_id"] == k].sort_values("start")
@@ -137,7 +138,7 @@ def test_token_pieces_agree_with_the_reference_tokenizer_and_fill_sequences(spar
         assert sequence["offset"].tolist() == (sequence["length"].cumsum() - sequence["length"]).tolist()
         assert sequence["length"].sum() <= 128
     assert got["length"].sum() > 0.9 * 128 * got["sequence_id"].nunique()
-    assert packing.pack_documents(df.limit(0), "doc_id", "text", os.path.join(folder, "byte_bpe_50k.tiktoken"), 1, 128).count() == 0
+    assert packing.pack_documents(df.limit(0), "doc_id", "text", files, 1, 128).count() == 0
 
 
 def test_histogram_packing_places_every_piece():
@@ -309,6 +310,16 @@ def test_short_items_are_found_as_whole_words(spark):
         assert {h.item: (h.first, h.last) for h in hits} == texts.get(text, {}) and all(h.edits == 0 for h in hits)
 
 
+def test_repeated_patterns_are_found_and_end_in_time(spark):
+    # made up for the test: a fill-in line, a table rule and repeated cells
+    items = ["Write your name here: " + "_" * 400 + " and the date below it.", "=" * 400, "| a | b |\n" + "|---|---|\n" * 9 + "| the only row | of the table |", "<td></td>" * 40]
+    texts = {"=" * 1_000_000: set(), "- " * 500_000: set(), "x " * 300 + items[0].replace("_" * 400, "_" * 70): {0}, "so\n" + items[2]: {2}, "<td></td>" * 20_000: {3}}
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    for text, hits in df.select("text", leaks.leaks_in(df, "text", benchmark, "item_id", "text").alias("hits")).collect():
+        assert {h.item for h in hits} == texts[text]
+
+
 def test_licenses_are_read_and_inherited(spark):
     mit, gpl = "Released under the MIT License.", "This work is licensed under the GNU General Public License, version 3."
     rows = [("LICENSE", "All of it.\n" + mit), ("a/x", "code"), ("a/b/COPYING", gpl), ("a/b/c/y", "code"), ("a/b/z", "// " + mit.upper() + "\ncode"),
