@@ -56,7 +56,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Say where each piece of each document's tokens goes among the sequences."""
-    return packing.pack_documents(docs, "doc_id", "text", queries.rank_file(), queries.END_ID, queries.SEQUENCE_TOKENS)
+    return packing.pack_documents(docs, "doc_id", "text", queries.packing_tokenizer(), queries.END_ID, queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
