@@ -16,9 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import images as img
-from tessera.functions.classes import asset_id_from_name, file_name, is_file_of
+from tessera.functions.classes import asset_id_from_name
 from tessera.operators.encoding import label_dictionary
 from tessera.session import ship_package, work_dir
+from tessera.sinks.tables import write_table
+from tessera.storage import file_sizes
+
+#: Parts that the ids are dealt into, so that some of them can be read at a time.
+PARTS = 4096
 
 
 def _decoded_origin(origin: F.Column) -> F.Column:
@@ -53,27 +58,22 @@ def read_images_by_id(spark: SparkSession, rows: DataFrame, folder: str, id_col:
     ``pixels`` (channel-major R,G,B bytes).  The status is ``ok``, ``missing`` without such a
     file, or ``unreadable`` when the file is no image; the image is then null.
 
-    The folder is listed, but only files that an id asks for are opened.  They are
-    decoded ``files_at_once`` at a time, since a Spark scan plans all its files on
-    the driver, and written below the shared working folder."""
-    ship_package(spark)
+    Tasks look the files up by id, and only those are opened; the folder is never
+    listed.  Images are decoded ``files_at_once`` at a time, since a Spark scan plans its
+    files on the driver, and written below the shared working folder."""
     out, folder = work_dir(spark, "images_by_id"), folder.rstrip("/")
-    name = file_name(F.col("path"))
-    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.jpg").load(folder).select(
-        asset_id_from_name(name).alias(id_col), name.alias("name")).filter(is_file_of(F.col("name"), F.col(id_col)))
     ids = rows.select(F.col(id_col).cast("bigint")).filter(F.col(id_col).isNotNull()).distinct()
-    asked = ids.join(listed.withColumn("found", F.lit(True)).drop("name"), id_col, "left")
-    asked.withColumn("part", F.pmod(F.xxhash64(id_col), F.lit(1024))).write.parquet(f"{out}/asked")
-    asked = spark.read.schema(f"{id_col} bigint, found boolean, part int").parquet(f"{out}/asked")
-
-    nothing = F.lit(None)
-    schema = f"{id_col} bigint, status string, height int, width int, channels int, pixels binary"
-    asked.filter("found IS NULL").select(
-        id_col, F.lit("missing").alias("status"), nothing.cast("int").alias("height"), nothing.cast("int").alias("width"),
-        nothing.cast("int").alias("channels"), nothing.cast("binary").alias("pixels")).write.parquet(f"{out}/images")
-    for parts in _batches(asked.filter("found").groupBy("part").count().collect(), files_at_once):
-        wanted = asked.filter(F.col("found") & F.col("part").isin(parts)).select(id_col).collect()
-        _decoded(spark, [f"{folder}/{r[0]}.jpg" for r in wanted], id_col).write.mode("append").parquet(f"{out}/images")
+    looked_up = file_sizes(ids.withColumn("name", F.concat(F.col(id_col).cast("string"), F.lit(".jpg"))), folder, "name")
+    asked = write_table(looked_up.withColumn("part", F.pmod(F.xxhash64(id_col), F.lit(PARTS))), f"{out}/asked")
+
+    empty = {"height": "int", "width": "int", "channels": "int", "pixels": "binary"}
+    status = F.when(F.col("size").isNull(), "missing").otherwise("unreadable")
+    asked.filter("size IS NULL OR size = 0").select(
+        id_col, status.alias("status"), *[F.lit(None).cast(kind).alias(c) for c, kind in empty.items()]).write.parquet(f"{out}/images")
+    for parts in _batches(asked.filter("size > 0").groupBy("part").count().collect(), files_at_once):
+        wanted = asked.filter((F.col("size") > 0) & F.col("part").isin(parts)).select("name").collect()
+        _decoded(spark, [f"{folder}/{r.name}" for r in wanted], id_col).write.mode("append").parquet(f"{out}/images")
+    schema = ", ".join([f"{id_col} bigint", "status string", *map(" ".join, empty.items())])
     return spark.read.schema(schema).parquet(f"{out}/images")
 
 

@@ -6,19 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.text import normalize_line_ends
+from tessera.storage import list_files
 
 
 def read_corpus_files(spark: SparkSession, pattern: str) -> DataFrame:
     """(path, text, n_chars) for every file matched by ``pattern``, read whole
     as UTF-8 with CRLF and lone CR normalised to LF.  File scans skip
-    zero-length files, so files in the source's listing that gave no row are
-    added back with an empty text."""
+    zero-length files, so those in the listing are added with an empty text."""
     source = spark.read.format("binaryFile").load(pattern)
     read = source.select("path", F.decode(F.col("content"), "UTF-8").alias("value"))
-    listed = spark.createDataFrame([(p,) for p in source.inputFiles()], "path string")
-    key = F.regexp_replace(F.col("path"), "^file:/+", "/")
-    empty = (listed.withColumn("_k", key).join(read.select(key.alias("_k")), "_k", "left_anti")
-             .select("path", F.lit("").alias("value")))
-    files = read.unionByName(empty)
+    empty = list_files(spark, pattern).filter("size = 0").select("path", F.lit("").alias("value"))
     text = normalize_line_ends(F.col("value"))
-    return files.select("path", text.alias("text"), F.length(text).cast("bigint").alias("n_chars"))
+    return read.unionByName(empty).select("path", text.alias("text"), F.length(text).cast("bigint").alias("n_chars"))
