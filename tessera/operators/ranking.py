@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tessera.session import work_dir
 
+#: Bits of a hash that one count tells apart, and rounds of a shuffle of positions.
+RANGE_BITS, SHUFFLE_ROUNDS = 12, 16
+
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -85,17 +88,40 @@ def train_count(fraction: float, total: Column) -> Column:
     return F.floor(F.lit(float(fraction)) * total.cast("double")).cast("bigint")
 
 
+def first_by_hash(df: DataFrame, hash_col: str, key: str, fraction: float) -> Column:
+    """A condition that exactly floor(f * N) rows of ``df`` meet, those with the lowest
+    (``hash_col``, ``key``); keys are unique.
+
+    The range of hashes in which the last of them lies is found by counting ever finer
+    ranges, ``2 ** RANGE_BITS`` at a time, so the rows are neither sorted nor moved."""
+    rows, shift, left, inside = df.select(hash_col, key), 64 - RANGE_BITS, None, F.lit(True)
+    while True:
+        part = F.shiftright(hash_col, shift)
+        counts = dict(map(tuple, rows.filter(inside).groupBy(part).count().collect()))
+        if left is None:
+            left = int(fraction * float(sum(counts.values())))
+        for start in sorted(counts):
+            if left < counts[start]:
+                break
+            left -= counts[start]
+        else:
+            return F.lit(True)
+        inside = part == start
+        if shift == 0 or counts[start] <= 1 << RANGE_BITS:
+            cut = rows.filter(inside).orderBy(hash_col, key).offset(left).first()
+            return (F.col(hash_col) < cut[0]) | ((F.col(hash_col) == cut[0]) & (F.col(key) < cut[1]))
+        shift = max(0, shift - RANGE_BITS)
+
+
 def random_split(df: DataFrame, key: str, fraction: float = 0.7, seed: int = 0,
                  train: str = "train", rest: str = "valid", split_col: str = "split") -> DataFrame:
     """Exact seeded split: exactly floor(f * N) rows get ``train``.
 
-    Rows are ordered by a seeded hash of the key (ties by key), so the
+    They are the first by a seeded hash of the key (ties by key), so the
     assignment does not depend on partitioning."""
-    h = seeded_hash(seed, key)
-    ranked = global_rank(df.withColumn("_h", h), ["_h", key], "_pos", total_col="_total")
-    return (ranked.withColumn(split_col, F.when(F.col("_pos") < train_count(fraction, F.col("_total")), F.lit(train))
-                              .otherwise(F.lit(rest)))
-            .drop("_h", "_pos", "_total"))
+    hashed = df.withColumn("_h", seeded_hash(seed, key))
+    return (hashed.withColumn(split_col, F.when(first_by_hash(hashed, "_h", key, fraction), F.lit(train)).otherwise(F.lit(rest)))
+            .drop("_h"))
 
 
 def random_split_approx(df: DataFrame, key: str, fraction: float = 0.75, seed: int = 0,
@@ -127,26 +153,31 @@ def ordered_batches(df: DataFrame, order_by, size: int = 32, drop_last: bool = F
     return out.drop("_total")
 
 
+def shuffled_position(position: Column, total: Column, *seeds) -> Column:
+    """Where a permutation of 0 to ``total - 1``, chosen by ``seeds``, puts ``position``.
+
+    It is a swap-or-not shuffle (Hoang, Morris and Rogaway 2012): each round pairs the
+    positions up by a random sum and swaps a random half of the pairs, so every position
+    finds its new place by arithmetic alone."""
+    def swap_or_not(x: Column, turn: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(*_cols(seeds), turn), total) - x, total)
+        heads = F.xxhash64(*_cols(seeds), turn, F.greatest(x, partner)).bitwiseAND(F.lit(1)) == 1
+        return F.when(heads, partner).otherwise(x)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_ROUNDS)), position, swap_or_not)
+
+
 def shuffled_batches(df: DataFrame, key: str, size: int = 100, seed: int = 0, epochs: int = 3,
-                     shards: int = 8, epoch_col: str = "epoch", batch_col: str = "batch_id") -> DataFrame:
-    """Assign every row to one batch per epoch, in a new seeded order each epoch.
-
-    Each row lives in the shard given by a seeded hash of its key; inside a
-    shard rows are ordered by a hash of (seed, epoch, key) and cut into
-    batches of ``size``, so only a shard's last batch can be short.  Batch ids
-    are made contiguous per epoch from a table of per-shard batch counts
-    (one row per epoch and shard)."""
-    rows = (df.withColumn("_shard", F.pmod(seeded_hash(seed, key), F.lit(shards)))
-            .withColumn(epoch_col, F.explode(F.sequence(F.lit(0), F.lit(epochs - 1)))))
-    order = Window.partitionBy(epoch_col, "_shard").orderBy(seeded_hash(seed, F.col(epoch_col), F.col(key)), key)
-    local = rows.withColumn("_local", F.floor((F.row_number().over(order) - 1) / F.lit(size)).cast("bigint"))
-    counts = local.groupBy(epoch_col, "_shard").agg((F.max("_local") + 1).alias("_nb"))
-    earlier = Window.partitionBy(epoch_col).orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(epoch_col, "_shard", F.coalesce(F.sum("_nb").over(earlier), F.lit(0)).alias("_off"))
-    return (local.join(F.broadcast(offsets), [epoch_col, "_shard"])
-            .withColumn(batch_col, (F.col("_off") + F.col("_local")).cast("bigint"))
-            .withColumn(epoch_col, F.col(epoch_col).cast("int"))
-            .drop("_shard", "_local", "_off"))
+                     epoch_col: str = "epoch", batch_col: str = "batch_id") -> DataFrame:
+    """Assign every row to one batch of ``size`` per epoch, in a new seeded order each
+    epoch; only the last batch can be short.
+
+    The rows are ranked once, by a seeded hash of the key.  Each epoch permutes those
+    positions, which needs no further sort."""
+    ranked = global_rank(df.withColumn("_h", seeded_hash(seed, key)), ["_h", key], "_pos", total_col="_total")
+    rows = ranked.withColumn(epoch_col, F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+    position = shuffled_position(F.col("_pos"), F.col("_total"), F.lit(seed), F.col(epoch_col))
+    return rows.withColumn(batch_col, F.floor(position / F.lit(size)).cast("bigint")).drop("_h", "_pos", "_total")
 
 
 def take_rows(df: DataFrame, order_by, n: int = 5, offset: int = 0) -> DataFrame:

@@ -108,11 +108,10 @@ FROM digit_images WHERE split = 'train' AND octet_length(pixels) = 784
 """
 
 
-def shuffled_batches(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 0, epochs: int = 3,
-                     shards: int = 8) -> DataFrame:
+def shuffled_batches(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 0, epochs: int = 3) -> DataFrame:
     """Training digits assigned to batches in a new seeded order per epoch."""
     rows = well_formed(spark, data_dir).filter(F.col("split") == "train").select("image_id")
-    return batches_shuffled(rows, "image_id", size, seed, epochs, shards).select("epoch", "image_id", "batch_id")
+    return batches_shuffled(rows, "image_id", size, seed, epochs).select("epoch", "image_id", "batch_id")
 
 
 def ordered_split(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:

@@ -3,6 +3,7 @@ including the awkward cases: flags, ties, skewed classes, short batches."""
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,8 +11,8 @@ from tessera.functions.classes import BARRED_ARM_RULES, Rule
 from tessera.operators import catalog as cat
 from tessera.operators import history as hist
 from tessera.operators import metrics
-from tessera.operators.ranking import (cap_per_class, global_rank, ordered_batches, random_split,
-                                       random_split_approx, shuffled_batches)
+from tessera.operators.ranking import (cap_per_class, first_by_hash, global_rank, ordered_batches, random_split,
+                                       random_split_approx, shuffled_batches, shuffled_position)
 from tessera.models.scoring import argmax
 
 
@@ -98,7 +99,7 @@ def test_ordered_batches_keep_or_drop_the_short_batch(spark):
 
 def test_shuffled_batches_cover_every_row_once_per_epoch(spark):
     rows = spark.range(237).withColumnRenamed("id", "image_id")
-    out = shuffled_batches(rows, "image_id", size=10, seed=5, epochs=2, shards=3).collect()
+    out = shuffled_batches(rows, "image_id", size=10, seed=5, epochs=2).collect()
     for epoch in (0, 1):
         ids = [r.image_id for r in out if r.epoch == epoch]
         assert sorted(ids) == list(range(237))
@@ -107,12 +108,30 @@ def test_shuffled_batches_cover_every_row_once_per_epoch(spark):
             if r.epoch == epoch:
                 sizes[r.batch_id] = sizes.get(r.batch_id, 0) + 1
         assert sorted(sizes) == list(range(len(sizes)))
-        assert sum(s < 10 for s in sizes.values()) <= 3
+        assert sizes.pop(23) == 7 and set(sizes.values()) == {10}
     order0 = [r.image_id for r in sorted(out, key=lambda r: (r.batch_id, r.image_id)) if r.epoch == 0]
     order1 = [r.image_id for r in sorted(out, key=lambda r: (r.batch_id, r.image_id)) if r.epoch == 1]
     assert order0 != order1
 
 
+@pytest.mark.parametrize("n", [1, 2, 7, 1000])
+def test_positions_are_permuted_anew_for_each_seed(spark, n):
+    rows = spark.range(n).select("id", F.lit(n).cast("bigint").alias("n"))
+    orders = [[r.p for r in rows.orderBy("id").select(shuffled_position(F.col("id"), F.col("n"), F.lit(k)).alias("p")).collect()] for k in range(2)]
+    assert all(sorted(order) == list(range(n)) for order in orders)
+    if n == 1000:
+        moved = np.abs(np.array(orders[0]) - np.arange(n))
+        assert orders[0] != orders[1] and 250 < moved.mean() < 420  # a third of n for a random order
+
+
+@pytest.mark.parametrize("fraction", [0.0, 0.3, 0.7, 1.0])
+def test_first_by_hash_counts_exactly(spark, fraction):
+    for n, spread in ((0, 1), (90, 1), (20000, 7), (20000, 20000)):  # few hashes: many ties that keys decide
+        rows = spark.range(n).select("id", (F.xxhash64(F.col("id") % spread)).alias("h"))
+        want = sorted((r.h, r.id) for r in rows.collect())[:int(fraction * n)]
+        assert sorted((r.h, r.id) for r in rows.filter(first_by_hash(rows, "h", "id", fraction)).collect()) == want
+
+
 def test_argmax_ties_and_cross_entropy_extremes(spark):
     rows = spark.createDataFrame([([1.0, 3.0, 3.0], 1), ([1000.0, -1000.0, 0.0], 1), ([0.0, 0.0, 0.0], 0)],
                                  "logits array<double>, y int")
