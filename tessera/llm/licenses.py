@@ -33,7 +33,8 @@ NOTICES = [
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("BSD-2-Clause", "BSD 2-Clause License"),
     ("BSD-3-Clause", "BSD 3-Clause License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD-3-Clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("BSL-1.0", "Boost Software License - Version 1.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
@@ -60,6 +61,8 @@ NOTICES = [
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
+#: Licenses whose text is another's with a clause more.
+EXTENDED = {"BSD-2-Clause": "BSD-3-Clause"}
 #: Least cosine of a passage with a notice.
 LEAST = 0.8
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying)([.-].*)?$"
@@ -104,7 +107,8 @@ class NoticeVectors:
 
     def closest(self, text: str, least: float) -> tuple[str, float] | None:
         """The license that the text names in an SPDX line or that a passage of it is
-        closest to, and the cosine; ties go to the one that sorts first."""
+        closest to, and the cosine; ties go to the one that sorts first.  Where the text also
+        holds the clause that another license adds to it, it is that other one."""
         found = [(-1.0, tag[1].rstrip("-.:")) for tag in _SPDX.finditer(text)]
         others: dict[str, int] = {}
         terms = np.array([self.number[t] if t in self.number else len(self.number) + others.setdefault(t, len(others))
@@ -132,6 +136,7 @@ class NoticeVectors:
                     cosine = cosine[held > np.count_nonzero(self.shares[:, k]) / 2]
                     found.append((-min(1.0, round(float(cosine.max(initial=0)), 9)), self.names[k]))
         far, name = min(found, default=(0.0, ""))
+        far, name = min((hit for hit in found if hit[1] == EXTENDED.get(name) and -hit[0] >= least), default=(far, name))
         return (name, -far) if found and -far >= least else None
 
 

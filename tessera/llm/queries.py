@@ -14,6 +14,8 @@ URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow",
 SHARDS = 8
 SEQUENCE_TOKENS, END_ID = 2048, 1
 REPEATED_BYTES = 400
+#: The pages table doesn't say when its pages were captured.
+ARCHIVE_DATE = "2026-01-01T00:00:00Z"
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -58,7 +60,7 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive every page, then report each record as read back."""
-    root = warc.write_archive(_table(spark, sf_dir, "pages"), "page_id", "url", "html")
+    root = warc.write_archive(_table(spark, sf_dir, "pages"), "page_id", "url", "html", ARCHIVE_DATE)
     return (warc.read_headers(spark, root)
             .join(warc.read_payloads(spark, root).select("digest", "payload_bytes"), "digest")
             .select(F.col("record_id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),

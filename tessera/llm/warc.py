@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tessera.llm.common import settle
 from tessera.session import work_dir
 
 #: Payloads shorter than this many bytes are never written as revisits.
 MIN_REVISIT_BYTES = 100
+#: What a revisit record stands for: a payload with the digest of an earlier one.
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _line(name: str, value: Column) -> Column:
@@ -24,10 +27,11 @@ def _one_line(value: Column) -> Column:
     return F.regexp_replace(F.coalesce(value.cast("string"), F.lit("")), r"[\r\n]+", " ")
 
 
-def write_archive(pages: DataFrame, record_id: str, url: str, payload: str,
+def write_archive(pages: DataFrame, record_id: str, url: str, payload: str, date: str,
                   root: str | None = None) -> str:
     """Write one record per row of ``pages`` and return the archive's folder, by
-    default a new one below the shared working folder.
+    default a new one below the shared working folder.  ``date`` is the time of capture in
+    UTC, such as ``2026-03-01T00:00:00Z``; the same rows and date give the same records.
 
     ``payload`` is text, kept as UTF-8; null is an empty payload.  Among records
     with equal payloads of at least ``MIN_REVISIT_BYTES``, those with the
@@ -42,17 +46,20 @@ def write_archive(pages: DataFrame, record_id: str, url: str, payload: str,
     stored.write.parquet(f"{root}/payloads")
 
     light = keyed.drop("payload")
-    first = light.groupBy("digest").agg(F.min("record_id").alias("first_id"))
+    # written before the join, so that the records of a frequent payload can be split over tasks
+    first = settle(light.groupBy("digest").agg(F.min("record_id").alias("first_id")), "first-records")
     revisit = (F.col("bytes") >= MIN_REVISIT_BYTES) & (F.col("record_id") > F.col("first_id"))
     told = F.coalesce(revisit, F.lit(False))
     header = F.concat(
         F.lit("WARC/1.1\r\n"),
         _line("WARC-Type", F.when(told, "revisit").otherwise("response")),
         _line("WARC-Record-ID", F.concat(F.lit("<urn:record:"), _one_line(F.col("record_id")), F.lit(">"))),
+        _line("WARC-Date", F.lit(date)),
         _line("WARC-Target-URI", _one_line(F.col("url"))),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
-        F.when(told, _line("WARC-Refers-To", F.concat(F.lit("<urn:record:"), F.col("first_id").cast("string"), F.lit(">"))))
-        .otherwise(F.lit("")),
+        F.when(told, F.concat(
+            _line("WARC-Refers-To", F.concat(F.lit("<urn:record:"), F.col("first_id").cast("string"), F.lit(">"))),
+            _line("WARC-Profile", F.lit(PROFILE)))).otherwise(F.lit("")),
         _line("Content-Length", F.when(told, F.lit(0)).otherwise(F.col("bytes")).cast("string")),
         F.lit("\r\n"))
     (light.join(first, "digest").select("record_id", "digest", F.encode(header, "UTF-8").alias("header"))

@@ -6,6 +6,8 @@ import sys
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re", "sta", "ti") for b in ("ba", "den", "for", "gus", "li", "pe", "")]
@@ -66,3 +68,40 @@ def test_short_passages_side_by_side_stay(spark):
     rows = [(1, f"{prose(90)} {one} {two} {prose(90)}", "xx"), (2, f"{prose(60)} {one} {prose(60)}", "xx"), (3, f"{prose(60)} {two} {prose(60)}", "xx")]
     out = {r.doc_id: r.text for r in corpus_pipeline.without_long_repeats(spark, documents(spark, rows), "").collect()}
     assert out == {k: t for k, t, _ in rows}
+
+
+def odd_documents(spark):
+    """Null, empty, blank and repeated rows, and a column with a name that a step uses itself."""
+    words = " ".join(random.Random(3).choices(WORDS, k=120))
+    rows = [(1, words, "xx"), (1, words, "xx"), (2, words + " more", None), (None, words, "xx"), (None, None, None), (3, None, "xx"), (4, "", "xx"),
+            (5, " \n ", "xx"), (6, "= " * 3000, "xx"), (7, "only this one " * 3, "xx")]
+    return documents(spark, rows).withColumn("row_key", F.lit("kept")).withColumn("body", F.lit(1))
+
+
+def test_every_stage_takes_odd_rows_and_none(spark, sf001):
+    for docs in (odd_documents(spark), odd_documents(spark).limit(0)):
+        for name, stage in corpus_pipeline.STAGES:
+            out = stage(spark, docs, sf001)
+            if name != "packing":
+                assert out.columns == docs.columns, name
+                assert all(r.row_key == "kept" and r.body == 1 for r in out.collect()), name
+            elif docs.isEmpty():
+                assert out.count() == 0
+            else:
+                assert out.select("doc_id").distinct().count() == 8
+
+
+def test_leak_stage_drops_only_documents_with_an_item(spark, sf001):
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").first().text
+    rows = [(1, f"Before. {item} After.", "xx"), (2, " ".join(random.Random(5).choices(WORDS, k=200)), "xx"), (3, None, None)]
+    kept = corpus_pipeline.without_benchmark_leaks(spark, documents(spark, rows), sf001).collect()
+    assert sorted(r.doc_id for r in kept) == [2, 3]
+
+
+def test_all_stages_run_one_after_the_other(spark, sf001):
+    packed = corpus_pipeline.run(spark, sf001).toPandas()
+    documents = spark.read.parquet(f"{sf001}/documents.parquet").count()
+    assert 0.5 * documents < packed["doc_id"].nunique() <= documents
+    whole = packed.groupby("doc_id").agg({"length": "sum", "doc_tokens": "max"})
+    assert (whole["length"] == whole["doc_tokens"]).all()
+    assert packed.groupby("sequence_id")["length"].sum().max() <= 2048

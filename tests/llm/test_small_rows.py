@@ -159,7 +159,7 @@ def test_archive_gives_back_every_record(spark, tmp_path):
     rows = [(3, "http://a/", big), (1, "http://b/\r\nX: y", big), (2, None, big), (2, "http://c/", big), (None, "n", big),
             (7, "s", "short"), (8, "s", "short"), (9, "z", None), (10, "z", "")]
     df = spark.createDataFrame(rows, "page_id long, url string, html string")
-    root = warc.write_archive(df, "page_id", "url", "html", str(tmp_path / "archive"))
+    root = warc.write_archive(df, "page_id", "url", "html", "2026-03-01T00:00:00Z", str(tmp_path / "archive"))
     assert spark.read.parquet(f"{root}/payloads").count() == 3
     got = warc.read_records(spark, root).collect()
     assert len(got) == len(rows)
@@ -170,6 +170,13 @@ def test_archive_gives_back_every_record(spark, tmp_path):
         body = [h for i, _, h in rows if i == r.record_id][0] or ""
         assert bytes(r.payload) == body.encode() and r.digest == hashlib.sha256(body.encode()).hexdigest()
         assert bytes(r.record).endswith((b"" if r.record_type == "revisit" else body.encode()) + b"\r\n\r\n")
+        head, _, block = bytes(r.record).partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        assert version == "WARC/1.1" and len(fields) == len(lines) and fields["WARC-Date"] == "2026-03-01T00:00:00Z"
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Target-URI", "WARC-Payload-Digest"} <= set(fields)
+        assert int(fields["Content-Length"]) == len(block) - 4
+        assert ("WARC-Profile" in fields) == ("WARC-Refers-To" in fields) == (r.record_type == "revisit")
 
 
 @pytest.mark.parametrize("length", [24, 40])
@@ -341,6 +348,10 @@ def test_standard_headers_titles_and_tags_name_their_license():
  * it under the terms of the GNU {} as published by
  * the Free Software Foundation, either version {} of the License, or
  * (at your option) any later version.
+"""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ * Redistributions of source code must retain the above copyright notice.
 """
     around = "int main(void) { return 0; }\n" * 30
     named = {gnu.format("program", "General Public License", 3): "GPL-3.0-or-later",
@@ -349,6 +360,9 @@ def test_standard_headers_titles_and_tags_name_their_license():
              "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n": "GPL-3.0-only",
              "The MIT License (MIT)\n\nCopyright (c) 2020 Somebody": "MIT",
              "# SPDX-License-Identifier: BSD-2-Clause\n": "BSD-2-Clause",
+             bsd: "BSD-2-Clause",
+             bsd + " * Neither the name of the owner nor the names of its contributors\n * may be used to endorse or promote products derived\n"
+             " * from this software without specific prior written permission.\n": "BSD-3-Clause",
              "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */": "(GPL-2.0-only WITH Linux-syscall-note) OR MIT",
              "<!--SPDX-License-Identifier: ISC-->": "ISC",
              "It began long ago. Released under\n// the MIT License. Nothing else is known of it.": "MIT"}
