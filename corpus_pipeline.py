@@ -29,12 +29,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, the one with the smallest id (null
     comes last), and repeated rows once.  Rows are told apart by id and text."""
-    rows = docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+    own = F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", own.alias("row_key"))
     groups = settle(jaccard.ngram_components(rows, "row_key", "text", n=5, percent=80).select("row_key", "component_id").distinct(), "near-copies")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     kept = (rows.select("row_key", "doc_id").distinct().join(groups, "row_key")
             .groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key")).select("row_key"))
-    return rows.join(settle(kept, "kept-rows"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    return rows.join(settle(kept, "kept-rows"), "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
 def without_long_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
