@@ -4,8 +4,6 @@ figures in one pass."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +62,3 @@ def reconstruction_error(rows: DataFrame, group_col: str, recon: str, target: st
     """Mean of per-row reconstruction MSE per group, and overall with a null group."""
     err = row_mse(recon, target)
     return rows.rollup(group_col).agg(F.count(F.lit(1)).alias("n_rows"), F.avg(err).alias("mse"))
-
-
-def mean_by(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.avg(value).alias(value))

@@ -39,14 +39,13 @@ def ok_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spectro_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate spectra before training.  Valid rows are written as the
-    training table and the others as a quarantine with their status; the
+    """Validate spectra before training.  One write puts valid rows into the folder
+    ``part=training`` and the others, with their status, into ``part=quarantine``; the
     result lists every object with its class and status."""
     out = out_dir or work_dir(spark, "spectro_validation")
-    checked = validated(spark, data_dir)
-    training = write_table(checked.filter(F.col("status") == "ok"), f"{out}/training")
-    quarantine = write_table(checked.filter(F.col("status") != "ok"), f"{out}/quarantine")
-    return training.unionByName(quarantine).select("specobjid", "cls", "status")
+    part = F.when(F.col("status") == "ok", "training").otherwise("quarantine")
+    written = write_table(validated(spark, data_dir).withColumn("part", part), out, partition_by=["part"])
+    return written.select("specobjid", "cls", "status")
 
 
 # Validated spectra in DuckDB: trimmed, upper-cased class and first failing check.

@@ -63,7 +63,7 @@ def test_png_folders_round_trip_through_the_image_source(spark, tmp_path):
     (tmp_path / "loose.png").write_bytes(png_bytes(colour))
     rows = {r.label: r for r in read_image_folders(spark, str(tmp_path)).collect()}
     assert set(rows) == {"a b+c", "SB1"}
-    assert rows["SB1"].label_idx == 0 and rows["a b+c"].label_idx == 1 or rows["a b+c"].label_idx == 0
+    assert (rows["SB1"].label_idx, rows["a b+c"].label_idx) == (0, 1)
     assert bytes(rows["a b+c"].pixels) == img.channel_major(colour).tobytes()
     assert bytes(rows["SB1"].pixels) == grey.tobytes() and rows["SB1"].asset_id == 9
 
