@@ -43,8 +43,8 @@ def byte_letters() -> dict[str, int]:
 
 def recent_letters() -> frozenset[str]:
     """Letters and numbers so new to Unicode that libraries disagree on them."""
-    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)])))
-    return frozenset(c for c in known if unicodedata.category(c) == "Cn")
+    known = regex.compile(r"[\p{L}\p{N}]")
+    return frozenset(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) == "Cn" and known.match(c))
 
 
 class Vocabulary:
@@ -62,17 +62,21 @@ class Vocabulary:
         if [part.get("type") for part in (model, split, join)] != ["BPE", "ByteLevel", "ByteLevel"] or any(changes):
             raise ValueError("the file is not a plain byte-level BPE vocabulary")
         letters, ids = byte_letters(), model["vocab"]
+        self.ids = ids
         self.byte_ids = [ids[letter] for letter, _ in sorted(letters.items(), key=lambda pair: pair[1])]
         # (left id, right id) -> the merge's rank, and by rank the id that it makes
         self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(model["merges"])}
         self.made = [ids[a + b] for a, b in model["merges"]]
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {k: bytes(letters[c] for c in token) for token, k in ids.items()}
-        self.tokens |= {k: token.encode() for token, k in self.added.items()}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.added else None
         self.held, self.splitter = WordIds(self), ByteLevel(add_prefix_space=False)
 
+    @cached_property
+    def tokens(self) -> dict[int, bytes]:
+        letters = byte_letters()
+        return {k: bytes(letters[c] for c in token) for token, k in self.ids.items()} | {k: token.encode() for token, k in self.added.items()}
+
     @cached_property
     def recent(self) -> frozenset[str]:
         return recent_letters()
@@ -193,6 +197,20 @@ class Codec:
 
         return decoded(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """``ids`` as :meth:`encode` gives them and the ``text`` that they decode to, in one pass
+        through Python: half the worker processes that two functions would take."""
+        content = self.content
+
+        @F.pandas_udf("ids binary, text string")
+        def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            vocabulary = _vocabulary(content.value)
+            for batch in batches:
+                ids = [vocabulary.encode(text or "") for text in batch]
+                yield pd.DataFrame({"ids": ids, "text": map(vocabulary.decode, ids)})
+
+        return both(text)
+
 
 def token_count(ids: Column | str) -> Column:
     """How many ids a binary column of them holds."""

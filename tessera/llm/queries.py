@@ -118,6 +118,6 @@ def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's token ids, and the text that they decode to."""
     codec = bpe.Codec(spark, tokenizer_file())
-    ids = _table(spark, sf_dir, "documents").select("doc_id", codec.encode(F.coalesce("text", F.lit(""))).alias("ids"))
-    return ids.select("doc_id", bpe.token_count("ids").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(F.encode(codec.decode("ids"), "UTF-8"), 256).alias("decoded_sha256"))
+    found = _table(spark, sf_dir, "documents").select("doc_id", codec.round_trip("text").alias("found"))
+    return found.select("doc_id", bpe.token_count("found.ids").alias("n_tokens"), F.sha2("found.ids", 256).alias("ids_sha256"),
+                        F.sha2(F.encode("found.text", "UTF-8"), 256).alias("decoded_sha256"))
