@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tessera.llm import embeddings, jaccard, langid, leaks, licenses, packing, sharding, suffixes, urls, warc
@@ -276,6 +277,14 @@ def test_vector_links_match_all_pairs(spark):
     assert embeddings.near_duplicates(df.limit(0), "vec_id", "embedding", "label").count() == 0
 
 
+def test_a_vector_between_two_others_links_both():
+    angles = np.array([0.0, 0.6, 0.3])  # the third lies near both, which lie apart
+    tile = pd.DataFrame({"unit": [np.array([np.cos(t), np.sin(t)]).tobytes() for t in angles], "codes": [[7]] * 3,
+                         "bucket": 7, "own": 0, "copies": 1, "tile_a": 0, "tile_b": 0})
+    linked, least_row, joined = embeddings.verify_tile(tile, 0.93)
+    assert linked.tolist() == [1, 1, 2] and least_row.tolist() == [0, 0, 0] and joined.tolist() == [1, 2]
+
+
 def edit_distance_to_part(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item):
