@@ -4,15 +4,19 @@ partitioning, sharded fitting, and save/load."""
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from tessera.functions.slices import by_slices
 from tessera.models import nn
 from tessera.models.distributed import gradient_sums
 from tessera.models.scoring import network_column
 from tessera.models.store import load_model, save_model
-from tessera.models.training import FitOptions, Plateau, Run, fit, prepare
+from tessera.models.training import FitOptions, Plateau, Run, _ShardRows, _train, _update, fit, prepare
 from tessera.plans import housing, images, training
+from tessera.session import ship_package
 
 SPEC = [{"type": "dense", "in": 3, "out": 5}, {"type": "relu"}, {"type": "dense", "in": 5, "out": 2}]
 
@@ -208,3 +212,35 @@ def test_image_classifiers_reach_their_bars(spark, data_root):
     history = images.galaxy_cnn_training(spark, folder, epochs=8).filter("split = 'valid'").toPandas()
     shares = images.labelled_crops(spark, folder).toPandas()["label"].value_counts(normalize=True)
     assert history.groupby("run")["accuracy"].max().mean() >= shares.max() - 0.1
+
+
+def test_lanes_train_as_separate_copies_would():
+    rng = np.random.default_rng(3)
+    pdf = pd.DataFrame({"x": list(rng.normal(size=(41, 3))), "y": rng.integers(0, 2, 41), "split": "train"})
+    rows = _ShardRows(iter([pdf]), "x", "y", "split", "array", (3,), np.float64, None)
+    start = nn.init_params(SPEC, 0, np.float64)
+    run = Run(1, SPEC, start, FitOptions(1, 8, 0.02), 0)
+
+    def state():
+        params = {k: v.copy() for k, v in start.items()}
+        return params, {f"{m}.{k}": np.zeros_like(v) for m in "mv" for k, v in params.items()} | {"t": 0}
+
+    params, moments = state()
+    sums = _train(rows, run, params, moments, 0.02, 4, np.random.default_rng(1), lanes=4)
+    order = np.random.default_rng(1).permutation(rows.train)
+    copies = []
+    for lane in order[1:].reshape(4, 10):
+        own, own_moments = state()
+        for part in (order[:1], lane):
+            _update(rows, run, own, own_moments, 0.02, part, 4, None)
+        copies.append(own)
+    assert sums[2] == 41 and moments["t"] == 4
+    for name, value in params.items():
+        assert np.allclose(value, np.mean([c[name] for c in copies], axis=0))
+
+
+def test_column_functions_get_few_rows_at_a_time(spark):
+    ship_package(spark)
+    count = by_slices(LongType(), rows=3)(lambda ids: ids * 0 + len(ids))
+    got = [r[0] for r in spark.range(10, numPartitions=1).select(count("id")).collect()]
+    assert got == [3] * 9 + [1]
