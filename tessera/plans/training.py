@@ -19,7 +19,7 @@ from tessera.models import nn
 from tessera.models.distributed import gradient_sums, mean_input
 from tessera.models.scoring import argmax, network_column
 from tessera.models.store import load_model, save_model
-from tessera.models.training import FitOptions, FitResult, Run, evaluate, fit, history_frame, prepare, shard_count
+from tessera.models.training import TABLE_SHARD, FitOptions, FitResult, Run, evaluate, fit, history_frame, prepare, shard_count
 from tessera.operators.ranking import cap_per_class, random_split
 from tessera.operators.scaling import fit_scaler
 from tessera.operators.spectra import CLASSES, FEATURES, class_index, feature_problem
@@ -120,7 +120,7 @@ def learning_rate_grid(spark: SparkSession, data_dir: str, seed: int = 0, epochs
     runs = [Run(i + 1, spec, nn.init_params(spec, seed, np.float64),
                 FitOptions(epochs=epochs, batch_size=10, lr=rate, keep="best_loss"), seed)
             for i, rate in enumerate(rates)]
-    data = prepare(rows, "specobjid", ["x", "y", "split"], shard_count(rows.count()), seed)
+    data = prepare(rows, "specobjid", ["x", "y", "split"], shard_count(rows.count(), TABLE_SHARD), seed)
     results = fit(data, runs, "x", "y", (7,))
     data.unpersist()
     write_table(history_frame(spark, results), f"{out}/history")

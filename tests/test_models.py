@@ -14,7 +14,7 @@ from tessera.models import nn
 from tessera.models.distributed import gradient_sums
 from tessera.models.scoring import network_column
 from tessera.models.store import load_model, save_model
-from tessera.models.training import FitOptions, Plateau, Run, _ShardRows, _train, _update, fit, prepare
+from tessera.models.training import FitOptions, Plateau, Run, SPLITS, _ShardRows, _train, _update, fit, pack, prepare
 from tessera.plans import housing, images, training
 from tessera.session import ship_package
 
@@ -216,8 +216,9 @@ def test_image_classifiers_reach_their_bars(spark, data_root):
 
 def test_lanes_train_as_separate_copies_would():
     rng = np.random.default_rng(3)
-    pdf = pd.DataFrame({"x": list(rng.normal(size=(41, 3))), "y": rng.integers(0, 2, 41), "split": "train"})
-    rows = _ShardRows(iter([pdf]), "x", "y", "split", "array", (3,), np.float64, None)
+    x, y = rng.normal(size=(41, 3)), rng.integers(0, 2, 41).astype(np.float64)
+    block = pd.DataFrame({"x": [x.tobytes()], "y": [y.tobytes()], "splits": [bytes([SPLITS["train"]] * 41)], "n": [41]})
+    rows = _ShardRows(iter([block]), "array", (3,), np.float64, None)
     start = nn.init_params(SPEC, 0, np.float64)
     run = Run(1, SPEC, start, FitOptions(1, 8, 0.02), 0)
 
@@ -239,6 +240,21 @@ def test_lanes_train_as_separate_copies_would():
         assert np.allclose(value, np.mean([c[name] for c in copies], axis=0))
 
 
+def test_packed_rows_keep_their_order_and_each_run_its_tasks(spark):
+    rows = [(i, [i / 2, -i / 3], float(i), ["train", "valid"] if i % 3 else ["valid", None]) for i in range(50)]
+    data = prepare(spark.createDataFrame(rows, "id long, x array<double>, y double, splits array<string>"), "id", ["x", "y", "splits"], 3)
+    packed = pack(data, "x", "y", "splits", "array", np.float64, 2)
+    shards = data.withColumn("p", F.spark_partition_id()).toPandas().groupby("p")
+    for part, blocks in packed.withColumn("p", F.spark_partition_id()).toPandas().groupby("p"):
+        want = shards.get_group(part)
+        for run in (0, 1):
+            got = _ShardRows(iter([blocks]), "array", (2,), np.float64, run)
+            assert got.x.tolist() == [list(x) for x in want["x"]] and got.y.tolist() == want["y"].tolist()
+            for split, found in (("train", got.train), ("valid", got.valid)):
+                assert found.tolist() == [k for k, s in enumerate(want["splits"]) if s[run] == split]
+    assert packed.union(packed).rdd.getNumPartitions() == 6
+
+
 def test_column_functions_get_few_rows_at_a_time(spark):
     ship_package(spark)
     count = by_slices(LongType(), rows=3)(lambda ids: ids * 0 + len(ids))
