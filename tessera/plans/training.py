@@ -229,7 +229,7 @@ def repeated_holdout(spark: SparkSession, data_dir: str, n_runs: int = 4, epochs
         scaler = scaler_layer(rows.filter(F.col(f"split_{r}") == "train"), hs.FEATURES)
         spec = [scaler | {"limit": HOUSING_LIMIT}, *HOUSING_MLP]
         runs.append(Run(r, spec, nn.init_params(spec, r, np.float64), FitOptions(epochs=epochs, **HOUSING_OPTIONS), r))
-    data = prepare(rows, "block_id", ["x", "y", "splits"], shard_count(rows.count()), 0)
+    data = prepare(rows, "block_id", ["x", "y", "splits"], shard_count(rows.count(), TABLE_SHARD), 0)
     results = fit(data, runs, "x", "y", (8,), split_col="splits")
     write_table(history_frame(spark, results), f"{out}/history")
     summary = []
