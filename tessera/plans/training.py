@@ -192,7 +192,7 @@ def housing_regression_training(spark: SparkSession, data_dir: str, seed: int =
         "block_id", "split", _vector(hs.FEATURES).alias("x"), F.col(hs.TARGET).alias("y"), *hs.FEATURES)
     scaler = scaler_layer(rows.filter(F.col("split") == "train"), hs.FEATURES)
     spec = [scaler | {"limit": HOUSING_LIMIT}, *HOUSING_MLP]
-    data = prepare(rows, "block_id", ["x", "y", "split"], shard_count(rows.count()), seed)
+    data = prepare(rows, "block_id", ["x", "y", "split"], shard_count(rows.count(), TABLE_SHARD), seed)
     [result] = fit(data, [Run(1, spec, nn.init_params(spec, seed, np.float64),
                               FitOptions(epochs=epochs, **HOUSING_OPTIONS), seed)], "x", "y", (8,))
     save_model(spark, f"{out}/model", spec, result.params, {"features": list(hs.FEATURES)})
