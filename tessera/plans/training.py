@@ -62,7 +62,7 @@ def fit_spectra_classifier(ok: DataFrame, out: str, seed: int, epochs: int) -> D
     spark = ok.sparkSession
     rows, scaler = _split_spectra(ok, 0.75, seed)
     spec = [scaler, *sp.SPECTRA_MLP]
-    data = prepare(rows, "specobjid", ["x", "y", "split", "cls"], shard_count(rows.count()), seed)
+    data = prepare(rows, "specobjid", ["x", "y", "split", "cls"], shard_count(rows.count(), TABLE_SHARD), seed)
     opts = FitOptions(epochs=epochs, batch_size=10, lr=0.001, keep="best_loss")
     [result] = fit(data, [Run(1, spec, nn.init_params(spec, seed, np.float64), opts, seed)], "x", "y", (7,))
     save_model(spark, f"{out}/model", spec, result.params, {"classes": list(CLASSES), "features": list(FEATURES)})
