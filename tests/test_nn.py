@@ -6,6 +6,8 @@ import pytest
 from tessera.models import nn
 
 SPECS = {
+    "conv_to_fewer_channels": ([{"type": "conv", "in": 2, "out": 5}, {"type": "conv", "in": 5, "out": 2, "pad": 0}, {"type": "flatten"},
+                                {"type": "dense", "in": 24, "out": 3}], (3, 2, 6, 5), "ce"),
     "mlp": ([{"type": "dense", "in": 5, "out": 6}, {"type": "relu"}, {"type": "dense", "in": 6, "out": 4},
              {"type": "leaky_relu", "slope": 0.01}, {"type": "dense", "in": 4, "out": 3}], (4, 5), "ce"),
     "cnn": ([{"type": "conv", "in": 2, "out": 3}, {"type": "relu"}, {"type": "maxpool", "k": 2},
