@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType
 
 from tessera.functions.slices import by_slices
 from tessera.models import nn
-from tessera.models.distributed import gradient_sums
+from tessera.models.distributed import gradient_sums, slices
 from tessera.models.scoring import network_column
 from tessera.models.store import load_model, save_model
 from tessera.models.training import FitOptions, Plateau, Run, SPLITS, _ShardRows, _train, _update, fit, pack, prepare
@@ -260,3 +260,8 @@ def test_column_functions_get_few_rows_at_a_time(spark):
     count = by_slices(LongType(), rows=3)(lambda ids: ids * 0 + len(ids))
     got = [r[0] for r in spark.range(10, numPartitions=1).select(count("id")).collect()]
     assert got == [3] * 9 + [1]
+
+
+def test_batches_are_decoded_few_rows_at_a_time():
+    parts = list(slices(iter([pd.DataFrame({"x": range(600)}), pd.DataFrame({"x": []}), pd.DataFrame({"x": [600]})])))
+    assert [len(p) for p in parts] == [256, 256, 88, 1] and [int(x) for p in parts for x in p["x"]] == list(range(601))
