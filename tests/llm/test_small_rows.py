@@ -243,6 +243,17 @@ def test_a_long_text_of_one_character_goes_as_one_run(spark):
     assert found == {1_000_000: (b"", 1_000_000, 1), 603: (b"end", 600, 1)}
 
 
+def test_spans_merge_as_plain_numbers():
+    rng = random.Random(2)
+    for n in (0, 1, 2, 30, 300):
+        spans = [(a, a + rng.randrange(1, 9)) for a in (rng.randrange(1500) for _ in range(n))]
+        covered = "".join("x" if any(a <= k < b for a, b in spans) else " " for k in range(1600))
+        touching = {k for a, b in spans for k in (a, b)}
+        merged = suffixes.merged_spans(np.array([a * suffixes.SPAN + b for a, b in spans], np.int64))
+        assert merged.dtype == np.int64 and [divmod(s, suffixes.SPAN) for s in merged.tolist()] == [m.span() for m in re.finditer("x+", covered)]
+        assert {k for s in merged.tolist() for k in divmod(s, suffixes.SPAN)} <= touching
+
+
 def test_language_is_told_on_held_out_texts(spark):
     rng = random.Random(4)
     tongues = {"aa": ["the", "and", "with", "thing"], "bb": ["dër", "ünd", "schön", "nicht"], "cc": ["qué", "niño", "para", "los"]}
