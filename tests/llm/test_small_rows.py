@@ -296,6 +296,21 @@ def test_a_vector_between_two_others_links_both():
     assert linked.tolist() == [1, 1, 2] and least_row.tolist() == [0, 0, 0] and joined.tolist() == [1, 2]
 
 
+def test_small_tiles_are_verified_together_as_one_by_one(monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = [(k, 5, tile, k % 2 * (tile % 2), 0, tile % 2, x / np.linalg.norm(x)) for k, (tile, x) in enumerate(
+        (int(t), np.ones(8 if t % 3 else 4) + rng.normal(0, 0.3, 8 if t % 3 else 4)) for t in rng.integers(0, 60, 400))]
+    pack = pd.DataFrame(rows, columns=["class_id", "group", "bucket", "own", "tile_a", "tile_b", "unit"]).assign(copies=1)
+    pack["codes"], pack["unit"] = [[b, 70] for b in pack["bucket"]], [x.tobytes() for x in pack["unit"]]
+    calls, plain = [], embeddings.verify_tile
+    monkeypatch.setattr(embeddings, "verify_tile", lambda *args: calls.append(len(args[0])) or plain(*args))
+    together = embeddings.verify_pack(pack, 0.93)
+    assert len(calls) == 2 and len(together) > 50  # one for each length of vectors
+    monkeypatch.setattr(embeddings, "SMALL_TILE", 0)
+    alone = embeddings.verify_pack(pack, 0.93)
+    assert len(calls) > 50 and sorted(map(tuple, together.to_numpy())) == sorted(map(tuple, alone.to_numpy()))
+
+
 def edit_distance_to_part(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item):
