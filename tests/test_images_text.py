@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import images as img
 from tessera.operators import text as tx
+from tessera.plans import text
 from tessera.sinks.files import png_bytes
 from tessera.sources.images import read_image_folders
 
@@ -101,6 +102,17 @@ def test_windows_match_brute_force_across_chunk_edges(spark):
     assert stats[1].n_windows == 0 and stats[2].n_windows == 0 and stats[None].n_windows == len(want)
 
 
+def test_windows_are_kept_as_an_orc_table(spark, tmp_path):
+    body = "".join(chr(97 + k * k % 23) for k in range(130))
+    spark.createDataFrame([(1, "a", body), (2, "b", "short")], "text_id long, path string, body string").write.parquet(f"{tmp_path}/corpus_texts.parquet")
+    returned = text.next_char_windows(spark, str(tmp_path), out_dir=f"{tmp_path}/windows")
+    kept = spark.read.orc(f"{tmp_path}/windows")
+    index = {c: k for k, c in enumerate(sorted(set(body + "short")))}
+    want = [(1, k, [index[c] for c in body[k:k + 100]], index[body[k + 100]]) for k in range(30)]
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, returned.collect())) == want
+    assert returned.dtypes == [("text_id", "bigint"), ("pos", "int"), ("input_ids", "array<int>"), ("target_id", "int")]
+
+
 def test_encode_decode_round_trip_and_unknown_characters(spark):
     texts = _texts(spark)
     vocab = tx.vocabulary(texts)
