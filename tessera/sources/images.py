@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from tessera.functions import images as img
 from tessera.functions.classes import asset_id_from_name
 from tessera.operators.encoding import label_dictionary
-from tessera.session import ship_package, work_dir
+from tessera.session import settings, ship_package, work_dir
 from tessera.sinks.tables import write_table
 from tessera.storage import file_sizes
 
 #: Parts that the ids are dealt into, so that some of them can be read at a time.
 PARTS = 4096
+#: What opening a file costs, as bytes read.  Spark's own value, 4 MB, would put 32 small images in a task.
+OPEN_COST = 1 << 16
 
 
 def _decoded_origin(origin: F.Column) -> F.Column:
@@ -70,24 +72,28 @@ def read_images_by_id(spark: SparkSession, rows: DataFrame, folder: str, id_col:
     status = F.when(F.col("size").isNull(), "missing").otherwise("unreadable")
     asked.filter("size IS NULL OR size = 0").select(
         id_col, status.alias("status"), *[F.lit(None).cast(kind).alias(c) for c, kind in empty.items()]).write.parquet(f"{out}/images")
-    for parts in _batches(asked.filter("size > 0").groupBy("part").count().collect(), files_at_once):
-        wanted = asked.filter((F.col("size") > 0) & F.col("part").isin(parts)).select("name").collect()
-        _decoded(spark, [f"{folder}/{r.name}" for r in wanted], id_col).write.mode("append").parquet(f"{out}/images")
+    # Spark would look up to 10,000 named files up in a task each, which takes longer than decoding them
+    few_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 4 * spark.sparkContext.defaultParallelism,
+                 "spark.sql.files.openCostInBytes": OPEN_COST}
+    for first, last in _batches(asked.filter("size > 0").groupBy("part").count().collect(), files_at_once):
+        wanted = asked.filter((F.col("size") > 0) & F.col("part").between(first, last)).select("name").collect()
+        with settings(spark, few_tasks):
+            _decoded(spark, [f"{folder}/{r.name}" for r in wanted], id_col).write.mode("append").parquet(f"{out}/images")
     schema = ", ".join([f"{id_col} bigint", "status string", *map(" ".join, empty.items())])
     return spark.read.schema(schema).parquet(f"{out}/images")
 
 
-def _batches(sizes: list, most: int) -> Iterator[list[int]]:
-    """Parts put together while they hold at most ``most`` rows."""
+def _batches(sizes: list, most: int) -> Iterator[tuple[int, int]]:
+    """First and last of neighbouring parts put together while they hold at most ``most`` rows."""
     held, rows = [], 0
     for part, n in sorted(tuple(r) for r in sizes):
         if held and rows + n > most:
-            yield held
+            yield held[0], held[-1]
             held, rows = [], 0
         held.append(part)
         rows += n
     if held:
-        yield held
+        yield held[0], held[-1]
 
 
 def _decoded(spark: SparkSession, paths: list[str], id_col: str) -> DataFrame:
