@@ -2,10 +2,12 @@
 padding, grey levels, line ends, code points and window edges."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import functions as F, types as T
 
 from tessera.functions import images as img
+from tessera.functions.slices import by_arrow_slices
 from tessera.operators import text as tx
 from tessera.plans import text
 from tessera.sinks.files import png_bytes
@@ -123,6 +125,21 @@ def test_encode_decode_round_trip_and_unknown_characters(spark):
         tx.encode(other, vocab.filter("ch <> 'q'")).collect()
 
 
+def test_python_holds_few_pieces_of_text_at_a_time(spark):
+    held = []
+
+    def kept(pieces):
+        held.append(len(pieces))
+        return pieces
+
+    texts = pa.array([f"text {k}" for k in range(40)])
+    out = list(by_arrow_slices(T.StringType(), rows=16)(kept).func(iter([texts])))
+    assert held == [16, 16, 8] and pa.concat_arrays(out) == texts
+    # small pieces aren't put together in few tasks either
+    rows = spark.createDataFrame([(k, "abc" * 50) for k in range(40)], "text_id long, text string").withColumn("n_chars", F.lit(150))
+    assert tx.chunks(rows, 50).select(F.spark_partition_id()).distinct().count() == 8
+
+
 def test_corpus_files_are_read_whole_with_normalised_line_ends(spark, tmp_path):
     from tessera.sources.text import read_corpus_files
     (tmp_path / "a.txt").write_bytes("one\r\ntwo\rthree ’\U0001F600\n".encode("utf-8"))
