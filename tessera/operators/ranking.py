Global ranks are stored with their rows, not recomputed by each reader

Symptom: image_ingest_incremental shuffled, sorted and ranked its whole image table once for each of six slices.
Evidence: over 18,388 images it read 294,122 rows and wrote 538 MB of shuffle, in a plan with 25 exchanges and 18 windows; each slice had shuffled 67 MB to rank rows that were already laid out by range.
Fix: global_rank sorts each range before writing it and stores positions and range offsets, so readers only join the offsets; filters on the position run before the remaining exchange.
Effect: at 1 GB of input CPU 462 -> 393 s, shuffle 5.41 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 7.32 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 438 -> 438 MB; at 6 GB of input CPU 1162 -> 918 s, shuffle 32.39 -> 12.16 GB, spill 0.00 -> 0.00 GB, read 43.65 -> 43.66 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 845 -> 845 MB; with hot keys, at 1 GB of input CPU 409 -> 341 s, shuffle 5.41 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 7.32 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 438 -> 438 MB.

@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import work_dir
+from tessera.sinks.tables import write_table
 
 #: Bits of a hash that one count tells apart, and rounds of a shuffle of positions.
 RANGE_BITS, SHUFFLE_ROUNDS = 12, 16
+#: The bits of ``monotonically_increasing_id`` that number the rows of a partition.
+ROW_BITS = (1 << 33) - 1
 
 
 def _cols(cols) -> list[Column]:
@@ -29,27 +32,33 @@ def global_rank(df: DataFrame, order_by, rank_col: str = "position",
     ``order_by`` (unique and non-null, e.g. ending with the key).
 
     The rows are dealt into ``ranges`` consecutive ranges of the order (by
-    default as many as the session has shuffle partitions) and written once
-    to the shared working folder.  Each range is then ranked by itself and
-    shifted by the row count of all earlier ones, from a table with one row
-    per range.  The result depends only on the data, never on where the
-    ranges begin."""
+    default as many as the session has shuffle partitions), sorted, and
+    written once to the shared working folder with their positions in their
+    range.  These are shifted by the row count of all earlier ranges, from a
+    stored table with one row per range, so however often the result is read,
+    nothing is ranked again.  It depends only on the data, never on where the
+    ranges begin.
+
+    The result is spread over tasks by position.  A filter on it runs before
+    that, so only the rows of a slice move, which would otherwise lie in a few
+    files."""
     spark, order = df.sparkSession, _cols(order_by)
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(ranges, *order).withColumn("__gr_range", F.spark_partition_id())
+    within = F.monotonically_increasing_id().bitwiseAND(F.lit(ROW_BITS))
+    ranged = (df.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+              .withColumn("__gr_range", F.spark_partition_id()).withColumn("__gr_local", within))
     path = work_dir(spark, "global_rank")
-    ranged.write.parquet(path)
-    laid = spark.read.schema(ranged.schema).parquet(path)
-    within = Window.partitionBy("__gr_range").orderBy(*order)
+    laid = write_table(ranged, f"{path}/rows")
     counts = laid.groupBy("__gr_range").agg(F.count(F.lit(1)).alias("__gr_n"))
     before = Window.orderBy("__gr_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__gr_range", F.coalesce(F.sum("__gr_n").over(before), F.lit(0)).alias("__gr_offset"),
                             F.sum("__gr_n").over(Window.partitionBy()).alias("__gr_total"))
-    out = laid.withColumn("__gr_local", F.row_number().over(within) - 1).join(F.broadcast(offsets), "__gr_range")
+    offsets = write_table(offsets, f"{path}/offsets")
+    out = laid.join(F.broadcast(offsets), "__gr_range")
     out = out.withColumn(rank_col, (F.col("__gr_offset") + F.col("__gr_local")).cast("bigint"))
     if total_col:
         out = out.withColumn(total_col, F.col("__gr_total").cast("bigint"))
-    return out.drop("__gr_range", "__gr_local", "__gr_offset", "__gr_total")
+    return out.drop("__gr_range", "__gr_local", "__gr_offset", "__gr_total").repartition(rank_col)
 
 
 def cap_per_class(df: DataFrame, class_cols, order_by, n: int, rank_col: str = "rank",

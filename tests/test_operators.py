@@ -55,6 +55,21 @@ def test_global_rank_of_few_rows_and_none(spark):
         [(i, i) for i in range(50)]
 
 
+def test_global_rank_puts_nulls_first_and_keeps_repeated_rows(spark):
+    rows = spark.createDataFrame([(2, "b"), (None, "x"), (1, None), (2, "b"), (None, None), (1, "a")], "k int, v string")
+    got = [tuple(r) for r in global_rank(rows, ["k", "v"], "pos", total_col="n").orderBy("pos").collect()]
+    assert got == [(None, None, 0, 6), (None, "x", 1, 6), (1, None, 2, 6), (1, "a", 3, 6), (2, "b", 4, 6), (2, "b", 5, 6)]
+
+
+def test_slices_of_a_global_rank_neither_rank_again_nor_move_other_rows(spark):
+    ranked = global_rank(spark.range(0, 500), ["id"], "pos", total_col="n")
+    part = ranked.filter(F.floor(F.col("pos") * 5 / F.col("n")) == 3)
+    plan = part._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Aggregate" not in plan
+    assert plan.index("RepartitionByExpression") < plan.index("FLOOR")
+    assert sorted(r.id for r in part.collect()) == list(range(300, 400))
+
+
 def test_zero_padded_names_are_no_files_of_an_asset(spark):
     images = spark.createDataFrame([("file:/a/007.jpg", 1), ("file:/a/12.jpg", 1), ("file:/a/012.jpg", 1), ("file:/a/0.jpg", 1)],
                                    "path string, height int")
